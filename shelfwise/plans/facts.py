@@ -48,6 +48,7 @@ def order_totals(t: Tables, live: bool = True) -> DataFrame:
     return (sales(t, live)
             .groupBy("order_id", "customer_id", "order_date")
             .agg(F.count(F.lit(1)).alias("lines"),
+                 F.count("line_total").alias("priced_lines"),
                  F.sum("quantity").alias("units"),
                  F.sum("line_total").alias("order_total")))
 

@@ -39,3 +39,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(path)
     return path
+
+
+def output_folder(spark: SparkSession, job: str) -> str:
+    """A new, unique folder for a job's written results when the caller names none.
+
+    It lives under the shared checkpoint folder, so every executor can reach
+    it; a fresh name per run means nothing earlier is overwritten.
+    """
+    import uuid
+
+    base = checkpoint_dir(spark).rstrip("/")
+    return f"{base}/shelfwise-output/{job}-{uuid.uuid4().hex[:12]}"
