@@ -1,15 +1,10 @@
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-DATA_DIR = os.environ["TEST_DATA_DIR"]
-STORE_TABLES = [
-    "catalog_rows", "books", "authors", "book_authors", "categories", "book_categories",
-    "customers", "book_orders", "order_items", "payments", "reviews", "wishlists",
-]
+from testkit import DATA_DIR
 
 
 @pytest.fixture(scope="session")
@@ -36,31 +31,3 @@ def sf001():
 @pytest.fixture(scope="session")
 def odd_dir():
     return os.path.join(DATA_DIR, "odd")
-
-
-def duck(folder):
-    con = duckdb.connect()
-    for name in STORE_TABLES:
-        path = os.path.join(folder, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def norm(v):
-    if isinstance(v, float):
-        return round(v, 9)
-    return v
-
-
-def rows_of_spark(df):
-    return [tuple(norm(x) for x in r) for r in df.collect()]
-
-
-def rows_of_duck(con, sql):
-    return [tuple(norm(x) for x in r) for r in con.execute(sql).fetchall()]
-
-
-def same_rows(a, b):
-    key = lambda r: tuple((x is None, str(type(x)), repr(x)) for x in r)
-    return sorted(a, key=key) == sorted(b, key=key)
