@@ -8,6 +8,9 @@ job and exports the cleaned tables as headed CSV.
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,8 +18,14 @@ from shelfwise.functions.columns import (
     PRICE_BANDS, as_decimal, half_up_div, line_total, mean_half_up, month_key, price_band, unscaled,
 )
 from shelfwise.session import output_folder
+from shelfwise.sources.exports import export_csv
 from shelfwise.sources.tables import Tables, table_job
 
+log = logging.getLogger(__name__)
+
+# The columns a deduplicated book row keeps, key first.
+DEDUPED_BOOK_COLUMNS = ["book_id", "title", "price", "stock"]
+
 EXTRACT_COLUMNS = ["book_id", "title", "language", "num_pages", "publish_date", "avg_rating",
                    "num_ratings", "num_reviews", "price", "stock"]
 
@@ -53,19 +62,26 @@ def with_file_order(df: DataFrame) -> DataFrame:
 
 
 @table_job
-def dedupe_books(t: Tables) -> DataFrame:
+def dedupe_books(t: Tables, report: Callable[[int], None] | None = None) -> DataFrame:
     """One row per book_id: the first in file order when a book_id repeats.
 
     `min_by` over (file, position) is an aggregate, so a repeated id never
-    needs a sort of its whole group.
+    needs a sort of its whole group, and only the kept columns travel through
+    the shuffle. The number of removed rows is counted by one aggregate over
+    the table and handed to `report` (by default it is logged).
     """
-    ordered = with_file_order(t.books)
-    cols = [c for c in t.books.columns if c != "book_id"]
-    first = F.min_by(F.struct(*cols), F.struct("_file", "_row"))
+    ordered = with_file_order(t.books).select(*DEDUPED_BOOK_COLUMNS, "_file", "_row")
+    first = F.min_by(F.struct(*DEDUPED_BOOK_COLUMNS[1:]), F.struct("_file", "_row"))
+    removed = duplicate_book_rows(t).first()["n_duplicates"]
+    (report or _log_removed_books)(int(removed or 0))
     return (ordered.groupBy("book_id").agg(first.alias("b"))
             .select("book_id", "b.title", "b.price", "b.stock"))
 
 
+def _log_removed_books(n: int) -> None:
+    log.info("dedupe_books removed %d surplus book rows", n)
+
+
 @table_job
 def duplicate_book_rows(t: Tables) -> DataFrame:
     """The number of surplus book rows that `dedupe_books` removes."""
@@ -162,12 +178,6 @@ def eda_status_counts(t: Tables) -> DataFrame:
             .orderBy(F.desc("count")))
 
 
-def export_csv(df: DataFrame, path: str) -> None:
-    """Write a headed CSV with quoted fields and no index column."""
-    (df.write.mode("errorifexists").option("header", True).option("escape", '"')
-     .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(path))
-
-
 @table_job
 def cleaning_eda_run(t: Tables, out_dir: str | None = None) -> DataFrame:
     """The whole cleaning and profiling job.

@@ -19,6 +19,7 @@ from shelfwise.operators.business import (
 from shelfwise.operators.views import monthly_revenue
 from shelfwise.plans import facts
 from shelfwise.session import output_folder
+from shelfwise.sources.exports import export_csv
 from shelfwise.sources.tables import Tables, table_job
 
 # Segment labels used on the segments chart, best first.
@@ -154,7 +155,7 @@ def kpi_summary(t: Tables, out_dir: str | None = None) -> DataFrame:
     out = out_dir or output_folder(t.spark, "kpi_summary")
     kpis = kpi_row(t).unpivot([], KPI_NAMES, "kpi", "value")
     # Thirteen rows: one file is the natural form of this export.
-    kpis.coalesce(1).write.mode("errorifexists").option("header", True).csv(f"{out}/kpi_summary")
+    export_csv(kpis.coalesce(1), f"{out}/kpi_summary")
     for name, frame in chart_data(t).items():
-        frame.write.mode("errorifexists").option("header", True).csv(f"{out}/charts/{name}")
+        export_csv(frame, f"{out}/charts/{name}")
     return t.spark.read.schema("kpi string, value double").option("header", True).csv(f"{out}/kpi_summary")
