@@ -37,10 +37,14 @@ def _sold_book_categories(t: Tables, measure: str) -> DataFrame:
 
 @table_job
 def category_revenue_rank(t: Tables) -> DataFrame:
-    """Rank of every sold book by live revenue within each of its categories (ties share a rank)."""
-    w = Window.partitionBy("category_id").orderBy(F.desc("revenue"))
-    return (_sold_book_categories(t, "revenue")
-            .withColumn("revenue_rank", F.rank().over(w))
+    """Rank of every sold book by live revenue within each of its categories (ties share a rank).
+
+    One category can hold a large share of all books, so the ranking is built
+    from distributed positions rather than a window over the category.
+    """
+    links = _sold_book_categories(t, "revenue")
+    numbered = ordered_positions(links, ["category_id"], [F.desc("revenue"), F.asc("book_id")])
+    return (rank_from_positions(numbered, ["category_id"], ["revenue"], out="revenue_rank")
             .select("category_name", "book_id", "title", as_decimal("revenue").alias("revenue"), "revenue_rank"))
 
 
