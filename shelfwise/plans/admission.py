@@ -13,7 +13,8 @@ without a serial loop over rows:
 
 The earliest undecided row always resolves, so the result equals the serial
 one; in practice a few rounds decide everything. Each round is a grouped
-aggregate and a join, and its state is checkpointed to cut lineage.
+aggregate and a join, and its state is written to the shared checkpoint
+folder and read back, which cuts lineage.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.session import checkpoint_dir
+from shelfwise.session import checkpoint_dir, stage
 
 UNDECIDED, ACCEPTED, REJECTED = 0, 1, 2
 
@@ -48,12 +49,12 @@ def first_come_unique(rows: DataFrame, seq: str, keys: Sequence[str]) -> DataFra
                    .groupBy(seq)
                    .agg(F.max(F.col("first_accepted") < F.col(seq)).alias("blocked"),
                         F.max(F.col("first_undecided") < F.col(seq)).alias("waiting")))
-        decided = (state.join(verdict, seq, "left")
-                   .select(seq, F.when(F.col("state") != UNDECIDED, F.col("state"))
-                           .when(F.coalesce("blocked", F.lit(False)), F.lit(REJECTED))
-                           .when(F.coalesce("waiting", F.lit(False)), F.lit(UNDECIDED))
-                           .otherwise(F.lit(ACCEPTED)).alias("state"))
-                   .checkpoint(eager=True))
+        decided = stage(state.join(verdict, seq, "left")
+                        .select(seq, F.when(F.col("state") != UNDECIDED, F.col("state"))
+                                .when(F.coalesce("blocked", F.lit(False)), F.lit(REJECTED))
+                                .when(F.coalesce("waiting", F.lit(False)), F.lit(UNDECIDED))
+                                .otherwise(F.lit(ACCEPTED)).alias("state")),
+                        "admission")
         state = decided
         if state.filter(F.col("state") == UNDECIDED).limit(1).count() == 0:
             break

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app_name: str = "shelfwise", master: str | None = None,
@@ -51,3 +51,19 @@ def output_folder(spark: SparkSession, job: str) -> str:
 
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/shelfwise-output/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def stage(df: DataFrame, job: str) -> DataFrame:
+    """Write `df` to a new Parquet folder under the shared checkpoint folder and read it back.
+
+    Used for state that a loop feeds into its next round. Like `checkpoint()`
+    it cuts lineage, so a lost executor never re-runs earlier rounds; unlike
+    it, the plan read back carries the written size as its estimate, not the
+    estimate of the plan that produced it. A checkpoint keeps that original
+    estimate, and when each round joins the previous round's state, Spark's
+    size estimate for a join (the product of its inputs) compounds round
+    after round until it overflows.
+    """
+    path = output_folder(df.sparkSession, f"{job}-stage")
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
