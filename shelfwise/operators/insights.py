@@ -8,7 +8,7 @@ expected payment and reports the stored ones that are missing or differ.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.columns import (
@@ -158,3 +158,32 @@ def payment_reconciliation(t: Tables) -> DataFrame:
                     | ~F.col("stored_status").eqNullSafe(F.col("expected_status")))
             .select("order_id", as_decimal("expected_amount").alias("expected_amount"), "expected_status",
                     "stored_amount", "stored_status"))
+
+
+@table_job
+def cohort_retention(t: Tables) -> DataFrame:
+    """Monthly buyer cohorts and how many of each come back in later months.
+
+    A customer's cohort is the calendar month of their first live order; they
+    are active in every month in which they place a live order (with or
+    without lines). One row per cohort and month offset with any active
+    customer: cohort size, active customers and their percentage of the
+    cohort. Orders are reduced to distinct (customer, month) pairs first, so
+    the per-customer window holds at most one row per calendar month however
+    many orders a customer places.
+    """
+    month_index = F.year("order_date") * 12 + F.month("order_date")
+    active = (facts.orders(t).select("customer_id", month_key("order_date").alias("month"),
+                                     month_index.alias("_m"))
+              .distinct())
+    per_customer = Window.partitionBy("customer_id")
+    tagged = (active.withColumn("_first", F.min("_m").over(per_customer))
+              .withColumn("cohort_month", F.min_by("month", "_m").over(per_customer)))
+    counts = (tagged.groupBy("cohort_month", (F.col("_m") - F.col("_first")).alias("months_since"))
+              .agg(F.count(F.lit(1)).alias("active_customers")))
+    sizes = counts.filter(F.col("months_since") == 0).select(
+        "cohort_month", F.col("active_customers").alias("cohort_size"))
+    return (counts.join(sizes, "cohort_month")
+            .select("cohort_month", F.col("months_since").cast("int").alias("months_since"), "cohort_size",
+                    "active_customers", pct("active_customers", "cohort_size").alias("retention_pct"))
+            .orderBy("cohort_month", "months_since"))
