@@ -85,7 +85,8 @@ def test_first_come_unique_matches_serial(spark):
     assert got == want
 
 
-def test_guard_lines_matches_serial_greedy(spark):
+@pytest.mark.parametrize("chunk_lines", [1_000_000, 7])
+def test_guard_lines_matches_serial_greedy(spark, chunk_lines):
     rnd = random.Random(9)
     books = [(1, 5), (2, 0), (3, None), (4, -2), (5, 40)]
     lines = []
@@ -94,7 +95,8 @@ def test_guard_lines_matches_serial_greedy(spark):
         lines.append((1000 + i, book, rnd.choice([-1, 0, 1, 1, 2, 3])))
     got = {r["order_item_id"]: r["accepted"] for r in guard_lines(
         spark.createDataFrame(books, "book_id long, stock int"),
-        spark.createDataFrame(lines, "order_item_id long, book_id long, quantity int")).collect()}
+        spark.createDataFrame(lines, "order_item_id long, book_id long, quantity int"),
+        chunk_lines=chunk_lines).collect()}
     stock = dict(books)
     want = {}
     for item, book, q in sorted(lines):
