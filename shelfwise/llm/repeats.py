@@ -72,10 +72,12 @@ def _rank_runs(pieces: DataFrame, prefix: int, length: int) -> DataFrame:
 def _settle(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split runs into those that repeat as a whole and those that may still repeat in part.
 
-    Runs whose rank goes with one content only are unique, or repeat as a
-    whole, and are done. Of the others one of each content stays to be compared
-    further; its weight is 2 if it occurs more than once.
+    Runs that have a rank for themselves are unique and go first, which is most
+    of them. Of those whose rank goes with several contents, one of each content
+    stays to be compared further; its weight is 2 if it occurs more than once.
     """
+    common = runs.groupBy("rank").agg(F.sum("weight").alias("weight")).filter("weight > 1")
+    runs = stage(runs.join(common.select("rank"), "rank", "left_semi"), "repeat-ranks")
     contents = runs.groupBy("rank", "whole").agg(
         F.least(F.sum("weight"), F.lit(2)).cast("int").alias("weight"),
         *[F.first(name).alias(name) for name in (*PIECE, "low", "high")])
