@@ -5,12 +5,15 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BACKOFF = 0.4
 #: Documents are counted and scored in blocks of about this many bytes of text.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 8 << 20
+#: Bits that an n-gram's key has beyond those that could number all n-grams of the corpus.
+SPARE_BITS = 16
 REQUESTS = "bucket long, block long, keys binary, counts binary"
 REPLIES = "block long, bucket long, totals binary"
 SCORES = "doc_id long, n_words long, log_score double"
@@ -32,7 +35,7 @@ class Grams:
     begin before its document has key 0 and no entry among the distinct keys.
     """
 
-    def __init__(self, texts: list[str | None], order: int) -> None:
+    def __init__(self, texts: list[str | None], order: int, key_bytes: int = 8) -> None:
         from xxhash import xxh3_64_intdigest
 
         lengths, hashes = [], []
@@ -52,6 +55,8 @@ class Grams:
             key *= np.uint64(0xD6E8FEB86659FD93)
             key[self.position < n] = 0
             self.keys.append(key)
+        short = np.uint64(8 * (8 - key_bytes))
+        self.keys = [key >> short << short for key in self.keys]
         self.distinct, counts = np.unique(np.concatenate(self.keys), return_counts=True)
         unused = int(len(self.distinct) > 0 and self.distinct[0] == 0)
         self.distinct, self.counts = self.distinct[unused:], counts[unused:]
@@ -61,9 +66,8 @@ class Grams:
         out = []
         for key in self.keys:
             at = np.minimum(np.searchsorted(self.distinct, key), max(len(self.distinct) - 1, 0))
-            pair = self.document * len(self.distinct) + at
-            _, inverse, own = np.unique(pair, return_inverse=True, return_counts=True)
-            out.append(np.where(key == 0, 0, totals[at] - own[inverse]))
+            pair, _ = pd.factorize(self.document * len(self.distinct) + at)
+            out.append(np.where(key == 0, 0, totals[at] - np.bincount(pair)[pair]))
         return out
 
 
@@ -98,7 +102,9 @@ def score_documents(docs: DataFrame, order: int = 3, block_bytes: int = BLOCK_BY
     Documents are dealt to blocks. Each block counts its n-grams and sends the
     counts to the bucket of their hash; a bucket adds up what all blocks sent,
     and answers each with the totals of its own n-grams. So a frequent n-gram
-    travels once per block, not once per occurrence.
+    travels once per block, not once per occurrence. N-grams travel as
+    fingerprints that grow with the corpus: the chance that one is mistaken for
+    another stays below 2 to the power of -SPARE_BITS.
 
     Returns doc_id, n_words, log_score and mean_log_score (per word).
     """
@@ -113,11 +119,10 @@ def score_documents(docs: DataFrame, order: int = 3, block_bytes: int = BLOCK_BY
     size = docs.select("text").mapInArrow(measure, "words long, chars long").agg(F.sum("words"), F.sum("chars")).first()
     corpus_words, blocks = size[0] or 0, max(1, math.ceil((size[1] or 0) / block_bytes))
     width = (1 << 64) // blocks + 1
+    key_bytes = min(8, math.ceil(((corpus_words * order).bit_length() + SPARE_BITS) / 8))
 
     def count(rows):
-        import pandas as pd
-
-        grams = Grams(rows["text"].tolist(), order)
+        grams = Grams(rows["text"].tolist(), order, key_bytes)
         bounds = np.searchsorted(grams.distinct, np.array([i * width for i in range(1, blocks)], np.uint64))
         parts = zip(np.split(grams.distinct, bounds), np.split(grams.counts, bounds))
         found = [(i, _planes(keys), _planes(counts)) for i, (keys, counts) in enumerate(parts) if len(keys)]
@@ -125,19 +130,15 @@ def score_documents(docs: DataFrame, order: int = 3, block_bytes: int = BLOCK_BY
         return frame.assign(block=rows["block"].iloc[0])[["bucket", "block", "keys", "counts"]]
 
     def total(rows):
-        import pandas as pd
-
         keys = [_from_planes(data) for data in rows["keys"]]
-        distinct, inverse = np.unique(np.concatenate(keys), return_inverse=True)
-        counts = np.concatenate([_from_planes(data) for data in rows["counts"]])
-        totals = np.bincount(inverse, counts, len(distinct)).astype(np.uint64)[inverse]
+        gram, _ = pd.factorize(np.concatenate(keys))
+        totals = np.bincount(gram, np.concatenate([_from_planes(data) for data in rows["counts"]]))
+        totals = totals.astype(np.uint64)[gram]
         parts = np.split(totals, np.cumsum([len(key) for key in keys])[:-1])
         return pd.DataFrame({"block": rows["block"], "bucket": rows["bucket"], "totals": map(_planes, parts)})
 
     def score(rows, replies):
-        import pandas as pd
-
-        grams = Grams(rows["text"].tolist(), order)
+        grams = Grams(rows["text"].tolist(), order, key_bytes)
         parts = [_from_planes(data) for data in replies.sort_values("bucket")["totals"]]
         totals = np.concatenate([np.empty(0, np.uint64), *parts]).astype(np.int64)
         return pd.DataFrame({"doc_id": rows["doc_id"].astype("Int64"), "n_words": grams.lengths,
