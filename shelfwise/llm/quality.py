@@ -59,6 +59,7 @@ class Logistic:
 
     @classmethod
     def fit(cls, rows: np.ndarray, labels: np.ndarray, penalty: float = 1.0) -> Logistic:
+        rows = rows.astype(np.float64)
         mean, scale = rows.mean(axis=0), np.maximum(rows.std(axis=0), 1e-3)
         x = np.hstack([(rows - mean) / scale, np.ones((len(rows), 1))])
         ridge = np.full(x.shape[1], penalty)
@@ -157,13 +158,17 @@ def train_quality(docs: DataFrame, labels: DataFrame, training_rows: int = TRAIN
         for rows in batches:
             if len(rows):
                 text, page = _features(rows)
-                yield pd.DataFrame({"text": list(text), "page": list(page), "quality": rows["quality"].astype(int)})
+                packed = [row.tobytes() for row in np.hstack([text, page]).astype(np.float32)]
+                yield pd.DataFrame({"features": packed, "quality": rows["quality"].astype(int)})
 
-    rows = sample.mapInPandas(features, "text array<double>, page array<double>, quality int").toPandas()
+    rows = sample.mapInPandas(features, "features binary, quality int").toPandas()
     if min((rows["quality"] == 0).sum(), (rows["quality"] == 1).sum()) < 10:
         return None
-    rows = rows.iloc[np.random.default_rng(5).permutation(len(rows))]
-    return co_train(np.array(rows["text"].tolist()), np.array(rows["page"].tolist()), rows["quality"].to_numpy())
+    matrix = np.frombuffer(b"".join(rows["features"]), np.float32).reshape(len(rows), -1)
+    order = np.lexsort((*matrix.T[:3], rows["quality"]))  # the same rows in any order give the same model
+    order = order[np.random.default_rng(5).permutation(len(order))]
+    views = np.split(matrix[order], [len(text_features(None))], axis=1)
+    return co_train(*views, rows["quality"].to_numpy()[order])
 
 
 def with_quality(docs: DataFrame, labels: DataFrame, column: str = "quality_score",
