@@ -58,17 +58,20 @@ class Grams:
         short = np.uint64(8 * (8 - key_bytes))
         self.keys = [key >> short << short for key in self.keys]
         self.distinct, counts = np.unique(np.concatenate(self.keys), return_counts=True)
-        unused = int(len(self.distinct) > 0 and self.distinct[0] == 0)
-        self.distinct, self.counts = self.distinct[unused:], counts[unused:]
+        self.unused = int(len(self.distinct) > 0 and self.distinct[0] == 0)
+        self.distinct, self.counts = self.distinct[self.unused:], counts[self.unused:]
 
     def elsewhere(self, totals: np.ndarray) -> list[np.ndarray]:
         """For every word and n, how often its n-gram occurs in other documents; totals: by distinct key."""
-        out = []
-        for key in self.keys:
-            at = np.minimum(np.searchsorted(self.distinct, key), max(len(self.distinct) - 1, 0))
-            pair, _ = pd.factorize(self.document * len(self.distinct) + at)
-            out.append(np.where(key == 0, 0, totals[at] - np.bincount(pair)[pair]))
-        return out
+        keys, document = np.concatenate(self.keys), np.tile(self.document, len(self.keys))
+        order = np.argsort(keys, kind="stable")  # by key and then by document
+        keys, document = keys[order], document[order]
+        new_key = np.diff(keys, prepend=keys[:1]) != 0
+        run = np.cumsum(new_key | (np.diff(document, prepend=document[:1]) != 0))
+        counts = totals[np.cumsum(new_key) - self.unused] - np.bincount(run)[run]
+        out = np.empty(len(keys), np.int64)
+        out[order] = np.where(keys == 0, 0, counts)
+        return np.split(out, len(self.keys))
 
 
 def stupid_backoff(grams: Grams, totals: np.ndarray, corpus_words: int) -> np.ndarray:
