@@ -71,10 +71,11 @@ def half_up_div(num: str | Column, den: str | Column, scale: int = 2, precision:
     `num` and `den` are integral columns; `num` may carry an implied scale
     (`num_scale`, e.g. 2 for cents). The rounding is done on integers, so a
     mean such as 1.2349999995 never rounds up through an intermediate scale.
-    NULL when `den` is 0 or NULL.
+    They have 38 digits, so that totals of any store fit. NULL when `den` is 0
+    or NULL.
     """
-    n = col(num).cast("long")
-    d = col(den).cast("long")
+    n = col(num).cast("decimal(38,0)")
+    d = col(den).cast("decimal(38,0)")
     shift = scale - num_scale
     if shift >= 0:
         n = n * F.lit(10**shift)
@@ -94,20 +95,12 @@ def mean_half_up(total: str | Column, count: str | Column, scale: int = 2, preci
 
 def pct(part: str | Column, whole: str | Column, scale: int = 2, precision: int = 7) -> Column:
     """100 * part / whole for integer counts, rounded half-up; NULL on a zero whole."""
-    return half_up_div(col(part).cast("long") * 100, whole, scale, precision)
+    return half_up_div(col(part).cast("decimal(38,0)") * 100, whole, scale, precision)
 
 
 def money_pct(part: str | Column, whole: str | Column, scale: int = 2, precision: int = 7) -> Column:
     """100 * part / whole for two money amounts (scale 2), rounded half-up."""
-    return half_up_div(unscaled(part) * 100, unscaled(whole), scale, precision)
-
-
-def strip_ws(c: str | Column) -> Column:
-    """Remove leading and trailing white space (spaces, tabs, line breaks).
-
-    `trim` only removes spaces, so a regular expression is used instead.
-    """
-    return F.regexp_replace(col(c), r"^\s+|\s+$", "")
+    return half_up_div(unscaled(part).cast("decimal(38,0)") * 100, unscaled(whole), scale, precision)
 
 
 def stock_status(stock: str | Column = "stock") -> Column:

@@ -8,7 +8,7 @@ WITH live AS (
          i.quantity * i.unit_price AS line_total
   FROM live l JOIN items i ON l.order_id = i.order_id
 ), spend AS (SELECT customer_id, sum(line_total) AS s FROM sales GROUP BY customer_id),
-m AS (SELECT sum(s) AS total, count(*) AS n FROM spend)
+m AS (SELECT sum(s) AS total, count(s) AS n FROM spend)
 SELECT c.customer_id, c.first_name || ' ' || c.last_name AS customer_name, CAST(sp.s AS DECIMAL(18,2)) AS total_spent
 FROM spend sp JOIN customers c ON c.customer_id = sp.customer_id, m
 WHERE sp.s * m.n > m.total

@@ -8,4 +8,4 @@ WITH live AS (
          i.quantity * i.unit_price AS line_total
   FROM live l JOIN items i ON l.order_id = i.order_id
 ), totals AS (SELECT order_id, sum(line_total) AS t FROM sales GROUP BY order_id)
-SELECT CAST(CAST((2 * abs(CAST((sum(t)) * 100 AS HUGEINT)) + (count(*))) // NULLIF(2 * (count(*)), 0) * sign(CAST((sum(t)) * 100 AS HUGEINT)) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(18,2)) AS avg_order_value FROM totals
+SELECT CAST(CAST((2 * abs(CAST((sum(t)) * 100 AS HUGEINT)) + (count(t))) // NULLIF(2 * (count(t)), 0) * sign(CAST((sum(t)) * 100 AS HUGEINT)) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(18,2)) AS avg_order_value FROM totals

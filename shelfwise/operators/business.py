@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.columns import (
     as_decimal, customer_name, half_up_div, mean_half_up, money_pct, month_key, pct,
-    spend_tier, stock_status, unscaled,
+    spend_tier, stock_status,
 )
 from shelfwise.plans import facts
 from shelfwise.sources.tables import Tables, table_job
@@ -133,9 +133,9 @@ def best_sellers(t: Tables, n: int = 10) -> DataFrame:
 
 @table_job
 def average_order_value(t: Tables) -> DataFrame:
-    """Mean total of live orders that have lines."""
+    """Mean total of live orders that have lines; an order without any priced line has no total and is left out."""
     return (facts.order_totals(t)
-            .agg(F.sum("order_total").alias("s"), F.count(F.lit(1)).alias("n"))
+            .agg(F.sum("order_total").alias("s"), F.count("order_total").alias("n"))
             .select(mean_half_up("s", "n").alias("avg_order_value")))
 
 
@@ -192,7 +192,7 @@ def top_customers(t: Tables, n: int = 10) -> DataFrame:
 def customers_without_orders(t: Tables) -> DataFrame:
     """Customers who never placed an order of any status."""
     return (t.customers.select("customer_id")
-            .join(t.book_orders.select("customer_id"), "customer_id", "left_anti")
+            .join(t.book_orders.select("customer_id").distinct(), "customer_id", "left_anti")
             .agg(F.count(F.lit(1)).alias("customers_without_orders")))
 
 
@@ -200,11 +200,12 @@ def customers_without_orders(t: Tables) -> DataFrame:
 def above_average_spenders(t: Tables) -> DataFrame:
     """Customers whose live spend is above the unrounded mean spend per buyer.
 
-    The mean runs over every buyer id, including ids with no customer row.
+    The mean runs over every buyer id with a priced line, including ids with no
+    customer row.
     `spend > sum / n` is tested exactly as `spend * n > sum`.
     """
     spend = facts.customer_spend(t).select("customer_id", "spend")
-    mean = spend.agg(F.sum("spend").alias("all_spend"), F.count(F.lit(1)).alias("buyers"))
+    mean = spend.agg(F.sum("spend").alias("all_spend"), F.count("spend").alias("buyers"))
     return (spend.crossJoin(F.broadcast(mean))
             .filter(F.col("spend") * F.col("buyers").cast("decimal(20,0)") > F.col("all_spend"))
             .join(_named_customers(t), "customer_id")
@@ -290,7 +291,7 @@ def reviewer_share(t: Tables) -> DataFrame:
 @table_job
 def wishlisted_never_ordered(t: Tables, n: int = 10) -> DataFrame:
     """Wishlisted books that appear on no order line of any status."""
-    ordered = t.order_items.select("book_id")
+    ordered = t.order_items.select("book_id").distinct()
     return (t.books.select("book_id", "title")
             .join(ordered, "book_id", "left_anti")
             .join(_wishlist_counts(t), "book_id")
@@ -332,7 +333,7 @@ def mom_growth_calendar(t: Tables) -> DataFrame:
     return (m.join(prev, "month_index", "left")
             .select("month", as_decimal("revenue").alias("revenue"),
                     as_decimal(change).alias("mom_change"),
-                    half_up_div(unscaled(change) * 100, unscaled("prev_revenue"), precision=12).alias("mom_growth_pct"))
+                    money_pct(change, "prev_revenue", precision=12).alias("mom_growth_pct"))
             .orderBy("month"))
 
 

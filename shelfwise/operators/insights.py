@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.columns import (
     as_decimal, half_up_div, line_total, mean_half_up, money_pct, month_key, normalized_status, pct,
-    spend_tier, unscaled,
+    spend_tier,
 )
 from shelfwise.operators.business import monthly_live_revenue
 from shelfwise.operators.views import latest_payment
@@ -44,11 +44,11 @@ def revenue_vs_baseline(t: Tables, from_month: str = "2022-01", to_month: str =
     m = monthly_live_revenue(t)
     base = (m.filter((F.col("month") >= from_month) & (F.col("month") <= to_month))
             .agg(F.sum("revenue").alias("base_sum"), F.count(F.lit(1)).alias("base_months")))
-    num = (unscaled("revenue") * F.col("base_months") - unscaled("base_sum")) * 100
+    above = F.col("revenue") * F.col("base_months").cast("decimal(10,0)") - F.col("base_sum")
     return (m.crossJoin(F.broadcast(base))
             .select("month", as_decimal("revenue").alias("revenue"),
                     mean_half_up("base_sum", "base_months").alias("baseline"),
-                    half_up_div(num, unscaled("base_sum"), precision=12).alias("deviation_pct"))
+                    money_pct(above, "base_sum", precision=12).alias("deviation_pct"))
             .orderBy("month"))
 
 

@@ -66,7 +66,7 @@ def kpi_customers(t: Tables) -> DataFrame:
 @table_job
 def kpi_revenue(t: Tables) -> DataFrame:
     """Mean live order total and live revenue per distinct buyer."""
-    o = facts.order_totals(t).agg(F.sum("order_total").alias("s"), F.count(F.lit(1)).alias("n"),
+    o = facts.order_totals(t).agg(F.sum("order_total").alias("s"), F.count("order_total").alias("n"),
                                   F.countDistinct("customer_id").alias("buyers"))
     return o.select(mean_half_up("s", "n").alias("avg_order_value"),
                     mean_half_up("s", "buyers").alias("revenue_per_customer"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.columns import (
-    as_decimal, customer_name, half_up_div, money_pct, unscaled,
+    as_decimal, customer_name, half_up_div, money_pct,
 )
 from shelfwise.operators.business import monthly_live_revenue
 from shelfwise.plans import facts
@@ -160,7 +160,7 @@ def mom_growth_lag(t: Tables) -> DataFrame:
     return m.select("month", as_decimal("revenue").alias("current_revenue"),
                     as_decimal("prev").alias("previous_month_revenue"),
                     as_decimal(change).alias("revenue_change"),
-                    half_up_div(unscaled(change) * 100, unscaled("prev"), precision=12).alias("growth_percentage"))
+                    money_pct(change, "prev", precision=12).alias("growth_percentage"))
 
 
 @table_job

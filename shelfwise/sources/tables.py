@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 # The store's tables, one Parquet file (or folder) each.
 STORE_TABLES = [
     "catalog_rows", "books", "authors", "book_authors", "categories", "book_categories",
-    "customers", "book_orders", "order_items", "payments", "reviews", "wishlists",
+    "customers", "book_orders", "order_items", "payments", "order_status_log", "reviews", "wishlists",
 ]
 
 

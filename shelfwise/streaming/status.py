@@ -42,10 +42,12 @@ def start_status_stream(updates: DataFrame, initial: DataFrame, folder: str, che
                  .select("order_id", F.when(F.col("_seen"), F.col("_last")).otherwise(F.col("_init")).alias("status"),
                          F.coalesce("_last_seq", F.lit(-1)).alias("_last_seq")))
         checked = b.join(start.select("order_id", "_last_seq"), "order_id", "left") \
-            .withColumn("_last_seq", F.coalesce("_last_seq", F.lit(-1)))
-        write_batch(checked.filter(F.col("seq") <= F.col("_last_seq")).select("seq", "order_id", "status", "changed_at"),
+            .withColumn("_last_seq", F.coalesce("_last_seq", F.lit(-1))) \
+            .withColumn("_copy", F.row_number().over(Window.partitionBy("order_id", "seq").orderBy("changed_at", "status")))
+        stale = (F.col("seq") <= F.col("_last_seq")) | (F.col("_copy") > 1)
+        write_batch(checked.filter(stale).select("seq", "order_id", "status", "changed_at"),
                     quarantine_t, batch_id)
-        valid = checked.filter(F.col("seq") > F.col("_last_seq")).drop("_last_seq")
+        valid = checked.filter(~stale).drop("_last_seq", "_copy")
         write_batch(status_changes(start.select("order_id", "status"), valid), log_t, batch_id)
         last = Window.partitionBy("order_id").orderBy(F.desc("seq"))
         write_batch(valid.withColumn("_r", F.row_number().over(last)).filter(F.col("_r") == 1)

@@ -7,7 +7,7 @@ import duckdb
 DATA_DIR = os.environ["TEST_DATA_DIR"]
 STORE_TABLES = [
     "catalog_rows", "books", "authors", "book_authors", "categories", "book_categories",
-    "customers", "book_orders", "order_items", "payments", "reviews", "wishlists",
+    "customers", "book_orders", "order_items", "payments", "order_status_log", "reviews", "wishlists",
 ]
 
 
