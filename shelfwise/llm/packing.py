@@ -46,7 +46,7 @@ class _Packer:
     def __init__(self, capacity: int, pool: int, first_id: int) -> None:
         self.capacity, self.pool, self.next_id = capacity, pool, first_id
         self.waiting: dict[int, list[tuple]] = {}  # by length: (doc_id, start, tokens, doc_tokens)
-        self.size = 0
+        self.size = self.tokens = 0  # pieces waiting, and their length together
         self.rows: list[tuple] = []
 
     def _put(self, piece: tuple, sequence: int, offset: int) -> int:
@@ -56,8 +56,10 @@ class _Packer:
         return offset + length
 
     def _wait(self, piece: tuple) -> None:
-        self.waiting.setdefault(len(piece[2]) // ID_BYTES, []).append(piece)
+        length = len(piece[2]) // ID_BYTES
+        self.waiting.setdefault(length, []).append(piece)
         self.size += 1
+        self.tokens += length
 
     def _take(self, length: int) -> tuple:
         pieces = self.waiting[length]
@@ -65,6 +67,7 @@ class _Packer:
         if not pieces:
             del self.waiting[length]
         self.size -= 1
+        self.tokens -= length
         return piece
 
     def _emit(self, pieces: list[tuple]) -> None:
@@ -82,7 +85,7 @@ class _Packer:
         if whole < len(tokens):
             self._wait((doc_id, whole // ID_BYTES, tokens[whole:], n))
         if self.size >= self.pool:
-            while self.size > self.pool // 2:
+            while self.size > self.pool // 2 and self.tokens >= self.capacity:
                 self._fill()
 
     def _fill(self) -> None:
@@ -102,10 +105,9 @@ class _Packer:
 
     def finish(self) -> None:
         """Pack the rest; the last, partly filled sequence is cut at powers of two, which need no padding."""
-        left = sum(length * len(pieces) for length, pieces in self.waiting.items())
-        while left >= self.capacity:
+        while self.tokens >= self.capacity:
             self._fill()
-            left -= self.capacity
+        left = self.tokens
         rest = [self._take(length) for length in sorted(self.waiting, reverse=True)
                 for _ in range(len(self.waiting[length]))]
         while left:
