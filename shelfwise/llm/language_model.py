@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 BACKOFF = 0.4
 #: Documents are counted and scored in blocks of about this many bytes of text.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 5 << 20
 #: Bits that an n-gram's key has beyond those that could number all n-grams of the corpus.
 SPARE_BITS = 16
 REQUESTS = "bucket long, block long, keys binary, counts binary"
