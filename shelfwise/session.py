@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -31,9 +34,12 @@ def build_session(app_name: str = "shelfwise", master: str | None = None,
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in `spark.checkpoint.dir`.
 
-    Jobs that cut lineage need it; it is read from the session, never invented.
+    Jobs that cut lineage need it. Only a session that runs within one process,
+    as in tests, gets a temporary folder if it names none.
     """
     path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not path and re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+        path = tempfile.mkdtemp(prefix="shelfwise-")
     if not path:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
     if not spark.sparkContext.getCheckpointDir():
