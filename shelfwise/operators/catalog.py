@@ -232,27 +232,54 @@ def with_rejections(parsed: DataFrame) -> DataFrame:
             .withColumn("reason", F.coalesce("reason", "dup_reason")).drop("dup_reason"))
 
 
+BOOK_TABLE_COLUMNS = ["book_id", "title", "description", "isbn", "isbn13", "language", "num_pages",
+                      "publish_date", "first_publish_date", "series", "avg_rating", "num_ratings",
+                      "num_reviews", "price", "stock"]
+
+
+def book_table(checked: DataFrame) -> DataFrame:
+    """The books table of the rows that `with_rejections` lets through."""
+    return (checked.filter(F.col("reason").isNull())
+            .select(*[F.col(c).try_cast("int").alias(c) if c in ("num_ratings", "num_reviews") else c
+                      for c in BOOK_TABLE_COLUMNS]))
+
+
+def quarantine(checked: DataFrame) -> DataFrame:
+    return (checked.filter(F.col("reason").isNotNull())
+            .select("seq", F.col("book_key").alias("book_id"), "reason"))
+
+
 @table_job
-def catalog_rejects(t: Tables) -> DataFrame:
-    """Raw rows that cannot be loaded, with the reason, in file order."""
-    return (with_rejections(parse_catalog(raw_rows(t))).filter(F.col("reason").isNotNull())
-            .select("seq", F.col("book_key").alias("book_id"), "reason").orderBy("seq"))
+def catalog_rejects(t: Tables, out_dir: str | None = None) -> DataFrame:
+    """Raw rows that cannot be loaded, with the reason, in file order.
+
+    Writes them to `out_dir`/quarantine.parquet and the accepted rows to
+    `out_dir`/books.parquet.
+    """
+    out = out_dir or output_folder(t.spark, "catalog_rejects")
+    checked = with_rejections(parse_catalog(raw_rows(t)))
+    book_table(checked).write.mode("errorifexists").parquet(f"{out}/books.parquet")
+    quarantine(checked).write.mode("errorifexists").parquet(f"{out}/quarantine.parquet")
+    return t.spark.read.parquet(f"{out}/quarantine.parquet").orderBy("seq")
 
 
-def loaded_rows(t: Tables) -> DataFrame:
-    return with_rejections(parse_catalog(raw_rows(t))).filter(F.col("reason").isNull())
+def loaded_rows(t: Tables, names: str) -> DataFrame:
+    """(book_id, `names`) of loaded rows; only these and the columns that decide loading are kept in between."""
+    parsed = parse_catalog(raw_rows(t)).select("seq", "book_key", "title", "book_id", "isbn", "isbn13",
+                                               "invalid_date", names)
+    return with_rejections(parsed).filter(F.col("reason").isNull()).select("book_id", names)
 
 
 @table_job
 def catalog_book_authors(t: Tables) -> DataFrame:
     """Distinct (book_id, author_name) links of loaded rows."""
-    return (loaded_rows(t).select("book_id", F.explode("authors").alias("author_name")).distinct())
+    return (loaded_rows(t, "authors").select("book_id", F.explode("authors").alias("author_name")).distinct())
 
 
 @table_job
 def catalog_book_categories(t: Tables) -> DataFrame:
     """Distinct (book_id, category_name) links of loaded rows."""
-    return (loaded_rows(t).select("book_id", F.explode("genres").alias("category_name")).distinct())
+    return (loaded_rows(t, "genres").select("book_id", F.explode("genres").alias("category_name")).distinct())
 
 
 @table_job
@@ -262,11 +289,6 @@ def popular_pool(t: Tables, n: int = 100) -> DataFrame:
             .select("book_id", "price"))
 
 
-BOOK_TABLE_COLUMNS = ["book_id", "title", "description", "isbn", "isbn13", "language", "num_pages",
-                      "publish_date", "first_publish_date", "series", "avg_rating", "num_ratings",
-                      "num_reviews", "price", "stock"]
-
-
 def load_catalog(raw: DataFrame, existing_categories: DataFrame, out_dir: str) -> DataFrame:
     """Parse `raw`, quarantine bad rows and write authors, categories, books and both link tables.
 
@@ -277,15 +299,12 @@ def load_catalog(raw: DataFrame, existing_categories: DataFrame, out_dir: str) -
     loaded = parsed.filter(F.col("reason").isNull())
     authors = author_dimension(parsed)
     categories = category_dimension(parsed, existing_categories)
-    books = loaded.select(*[F.col(c).try_cast("int").alias(c) if c in ("num_ratings", "num_reviews") else c
-                            for c in BOOK_TABLE_COLUMNS])
     book_authors = (loaded.select("book_id", F.explode("authors").alias("author_name"))
                     .join(authors, "author_name").select("book_id", "author_id").distinct())
     book_categories = (loaded.select("book_id", F.explode("genres").alias("category_name"))
                        .join(categories, "category_name").select("book_id", "category_id").distinct())
-    rejects = parsed.filter(F.col("reason").isNotNull()).select("seq", F.col("book_key").alias("book_id"), "reason")
-    outputs = {"authors": authors, "categories": categories, "books": books, "book_authors": book_authors,
-               "book_categories": book_categories, "quarantine": rejects}
+    outputs = {"authors": authors, "categories": categories, "books": book_table(parsed),
+               "book_authors": book_authors, "book_categories": book_categories, "quarantine": quarantine(parsed)}
     spark = raw.sparkSession
     for name, frame in outputs.items():
         frame.write.mode("errorifexists").parquet(f"{out_dir}/{name}.parquet")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.columns import (
     PRICE_BANDS, as_decimal, half_up_div, line_total, mean_half_up, month_key, price_band, unscaled,
 )
-from shelfwise.session import output_folder
+from shelfwise.session import output_folder, stage
 from shelfwise.sources.exports import export_csv
 from shelfwise.sources.tables import Tables, table_job
 
@@ -113,8 +113,7 @@ def book_features(t: Tables) -> DataFrame:
     return add_features(clean_books(t)).select("book_id", "price", "price_band", "publish_decade")
 
 
-@table_job
-def clean_sales(t: Tables) -> DataFrame:
+def cleaned_sales(t: Tables) -> DataFrame:
     """Sales lines whose order is not exactly 'Cancelled', with positive quantity and price, and their month."""
     o = t.book_orders.select("order_id", "customer_id", "order_date", "status")
     return (t.order_items.join(o, "order_id")
@@ -123,6 +122,14 @@ def clean_sales(t: Tables) -> DataFrame:
                     as_decimal(line_total()).alias("line_total"), month_key("order_date").alias("order_month")))
 
 
+@table_job
+def clean_sales(t: Tables, out_dir: str | None = None) -> DataFrame:
+    """Export the cleaned sales lines as headed CSV to `out_dir`/sales_cleaned and return them."""
+    sales = cleaned_sales(t)
+    export_csv(sales, f"{out_dir or output_folder(t.spark, 'clean_sales')}/sales_cleaned")
+    return sales
+
+
 @table_job
 def eda_book_summary(t: Tables) -> DataFrame:
     """Count, price range, mean and exact median price, mean rating and units of cleaned books.
@@ -157,8 +164,12 @@ def eda_price_bands(t: Tables) -> DataFrame:
 @table_job
 def eda_sales_summary(t: Tables) -> DataFrame:
     """Line count, revenue, mean line value and units of cleaned sales."""
-    s = clean_sales(t).agg(F.count(F.lit(1)).alias("order_lines"), F.sum("line_total").alias("revenue"),
-                           F.sum("quantity").cast("bigint").alias("units"))
+    return sales_summary(cleaned_sales(t))
+
+
+def sales_summary(sales: DataFrame) -> DataFrame:
+    s = sales.agg(F.count(F.lit(1)).alias("order_lines"), F.sum("line_total").alias("revenue"),
+                  F.sum("quantity").cast("bigint").alias("units"))
     return s.select("order_lines", as_decimal("revenue").alias("total_revenue"),
                     mean_half_up("revenue", "order_lines").alias("avg_line_value"), "units")
 
@@ -166,14 +177,22 @@ def eda_sales_summary(t: Tables) -> DataFrame:
 @table_job
 def eda_monthly_revenue(t: Tables) -> DataFrame:
     """Cleaned sales revenue per month that has lines."""
-    return (clean_sales(t).groupBy("order_month").agg(as_decimal(F.sum("line_total")).alias("revenue"))
+    return monthly_revenue(cleaned_sales(t))
+
+
+def monthly_revenue(sales: DataFrame) -> DataFrame:
+    return (sales.groupBy("order_month").agg(as_decimal(F.sum("line_total")).alias("revenue"))
             .orderBy("order_month"))
 
 
 @table_job
 def eda_status_counts(t: Tables) -> DataFrame:
     """Cleaned sales lines per stored, non-NULL status."""
-    return (clean_sales(t).filter(F.col("status").isNotNull())
+    return status_counts(cleaned_sales(t))
+
+
+def status_counts(sales: DataFrame) -> DataFrame:
+    return (sales.filter(F.col("status").isNotNull())
             .groupBy("status").agg(F.count(F.lit(1)).alias("count"))
             .orderBy(F.desc("count")))
 
@@ -188,16 +207,17 @@ def cleaning_eda_run(t: Tables, out_dir: str | None = None) -> DataFrame:
     the rows read back from it.
     """
     out = out_dir or output_folder(t.spark, "cleaning_eda_run")
+    sales = stage(cleaned_sales(t), "cleaning_eda_run")  # joined once, read by four outputs
     outputs = {
         "books_cleaned": add_features(clean_books(t)),
-        "sales_cleaned": clean_sales(t),
+        "sales_cleaned": sales,
         "missing_values": profile_missing(t),
         "duplicate_books": duplicate_book_rows(t),
         "book_summary": eda_book_summary(t),
         "price_bands": eda_price_bands(t),
-        "sales_summary": eda_sales_summary(t),
-        "monthly_revenue": eda_monthly_revenue(t),
-        "status_counts": eda_status_counts(t),
+        "sales_summary": sales_summary(sales),
+        "monthly_revenue": monthly_revenue(sales),
+        "status_counts": status_counts(sales),
     }
     for name, frame in outputs.items():
         export_csv(frame, f"{out}/{name}")

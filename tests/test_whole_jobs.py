@@ -69,3 +69,15 @@ def test_cleaning_run_exports_every_output(spark, sf001):
     assert same_rows(rows_of_spark(written), rows_of_spark(sales))
     features = spark.read.option("header", True).csv(f"{out}/books_cleaned")
     assert features.columns == cleaning.EXTRACT_COLUMNS + ["price_band", "publish_decade"]
+
+
+def test_sales_and_rejects_are_written_when_run_alone(spark, odd_dir):
+    out = fresh_folder("single-jobs-")
+    sales = cleaning.clean_sales(spark, odd_dir, out_dir=out)
+    written = spark.read.schema(sales.schema).option("header", True).csv(f"{out}/sales_cleaned")
+    assert written.count() == sales.count() > 0
+    rejects = catalog.catalog_rejects(spark, odd_dir, out_dir=out)
+    quarantined, books = spark.read.parquet(f"{out}/quarantine.parquet"), spark.read.parquet(f"{out}/books.parquet")
+    assert same_rows(rows_of_spark(quarantined), rows_of_spark(rejects))
+    assert books.columns == catalog.BOOK_TABLE_COLUMNS
+    assert books.count() + quarantined.count() == spark.read.parquet(f"{odd_dir}/catalog_rows.parquet").count()
