@@ -151,6 +151,29 @@ def rolling_revenue(t: Tables, days: int = 30) -> DataFrame:
                     as_decimal(F.sum("daily_revenue").over(w), 22).alias("rolling_30day_revenue")))
 
 
+@table_job
+def daily_sales_trend(t: Tables) -> DataFrame:
+    """Live orders and revenue of every calendar day, with a 7-day mean and a 30-day sum over the calendar.
+
+    Days without orders count as zero. The windows run over one row per day,
+    however many orders the days have.
+    """
+    orders = (facts.orders(t).groupBy(F.to_date("order_date").alias("order_date"))
+              .agg(F.count(F.lit(1)).alias("orders")))
+    span = orders.agg(F.min("order_date").alias("first"), F.max("order_date").alias("last"))
+    days = (span.select(F.explode(F.sequence("first", "last")).alias("order_date"))
+            .join(orders, "order_date", "left").join(_daily_live_revenue(t), "order_date", "left")
+            .select("order_date", F.coalesce("orders", F.lit(0)).cast("bigint").alias("daily_orders"),
+                    as_decimal(F.coalesce("daily_revenue", F.lit(0))).alias("daily_revenue")))
+    week = Window.orderBy("order_date").rowsBetween(-6, Window.currentRow)
+    month = Window.orderBy("order_date").rowsBetween(-29, Window.currentRow)
+    return days.select("order_date", "daily_orders",
+                       half_up_div(F.sum("daily_orders").over(week), F.count(F.lit(1)).over(week),
+                                   precision=10).alias("moving_avg_7day"),
+                       "daily_revenue",
+                       as_decimal(F.sum("daily_revenue").over(month), 22).alias("rolling_30day_revenue"))
+
+
 @table_job
 def mom_growth_lag(t: Tables) -> DataFrame:
     """Live revenue against the latest earlier month that had sales."""
