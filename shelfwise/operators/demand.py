@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.functions.columns import half_up_div, month_key, pct
+from shelfwise.functions.columns import as_decimal, half_up_div, month_key, pct
 from shelfwise.plans import facts
 from shelfwise.sources.tables import Tables, table_job
 
@@ -63,3 +63,34 @@ def stock_cover(t: Tables, as_of: str = "2025-01-01", days: int = 90) -> DataFra
         "book_id", "title", "stock", units.alias("units_90d"), F.col("last_order").cast("date").alias("last_sold"),
         cover.alias("days_of_cover"),
         (F.col("stock").cast("decimal(10,0)") * F.col("price")).cast("decimal(18,2)").alias("stock_value"))
+
+
+@table_job
+def revenue_drivers(t: Tables) -> DataFrame:
+    """Each category's change in live revenue from month to month, ranked, with its current stock.
+
+    Sales are summed per book and month before they meet the category links.
+    Each month's figure then counts twice: for its own month, and as the
+    previous figure of the next one.
+    """
+    month = F.trunc("order_date", "month")
+    links = facts.category_links(t)
+    sold = (facts.sales(t).groupBy("book_id", month.alias("sold_in")).agg(F.sum("line_total").alias("amount"))
+            .join(links, "book_id").groupBy("category_id", "sold_in").agg(F.sum("amount").alias("amount")))
+    span = facts.orders(t).agg(F.min(month).alias("first"), F.max(month).alias("last"))
+    used_in = F.explode(F.array("sold_in", F.add_months("sold_in", 1)))
+    moves = (sold.select("*", used_in.alias("m"))
+             .join(F.broadcast(span), F.col("m").between(F.add_months("first", 1), F.col("last")))
+             .groupBy("category_id", "m")
+             .agg(*[as_decimal(F.coalesce(F.sum(F.when(of_month, F.col("amount"))), F.lit(0))).alias(name)
+                    for name, of_month in [("revenue", F.col("sold_in") == F.col("m")),
+                                           ("previous_revenue", F.col("sold_in") < F.col("m"))]])
+             .withColumn("change", as_decimal(F.col("revenue") - F.col("previous_revenue"))))
+    stock = (links.join(t.books.select("book_id", "stock"), "book_id")
+             .groupBy("category_id").agg(F.sum("stock").alias("units")))
+    return (moves.join(t.categories.select("category_id", "category_name"), "category_id")
+            .join(stock, "category_id", "left")
+            .select(F.date_format("m", "yyyy-MM").alias("month"), "category_id", "category_name", "revenue",
+                    "previous_revenue", "change",
+                    F.rank().over(Window.partitionBy("m").orderBy(F.desc("change"))).alias("change_rank"),
+                    F.coalesce("units", F.lit(0)).cast("bigint").alias("units_in_stock")))
