@@ -181,8 +181,11 @@ def cascade_delete(t: Tables, customer_ids: DataFrame | None = None, book_ids: D
     folder under the checkpoint folder when omitted) and returns, per table,
     rows removed and rows left, counting stored rows (copies each count).
     """
-    out = out_dir or output_folder(t.spark, "cascade_delete")
-    remaining = cascade(t, customer_ids, book_ids)
+    return _write_remaining(t, cascade(t, customer_ids, book_ids), out_dir or output_folder(t.spark, "cascade_delete"))
+
+
+def _write_remaining(t: Tables, remaining: dict[str, DataFrame], out: str) -> DataFrame:
+    """Write what is left of each table under `out`; per table, the rows removed and left."""
     results = []
     for name, frame in remaining.items():
         frame.write.mode("errorifexists").parquet(f"{out}/{name}.parquet")
@@ -194,6 +197,31 @@ def cascade_delete(t: Tables, customer_ids: DataFrame | None = None, book_ids: D
     return reduce(DataFrame.unionByName, results)
 
 
+# Tables that lose rows with a deleted author, category or order, by the column that refers to it.
+RETIRABLE = {
+    "author_id": ["authors", "book_authors"],
+    "category_id": ["categories", "book_categories"],
+    "order_id": ["book_orders", "order_items", "payments", "order_status_log"],
+}
+
+
+def retire_records(t: Tables, author_ids: DataFrame, category_ids: DataFrame, order_ids: DataFrame,
+                   out_dir: str | None = None) -> DataFrame:
+    """Delete authors, categories and orders with their links, lines, payments and log entries.
+
+    Books stay, and stock is not restored. An id without a row in its own
+    table deletes nothing, so rows that refer to no existing parent stay.
+    Writes a new snapshot of the eight tables and returns, per table, the rows
+    removed and left (stored copies each count).
+    """
+    remaining = {}
+    for given, (key, names) in zip([author_ids, category_ids, order_ids], RETIRABLE.items()):
+        existing = t.table(names[0]).select(key)
+        gone = existing.join(given.select(F.col(given.columns[0]).alias(key)), key, "left_semi").distinct()
+        remaining |= {name: t.table(name).join(gone, key, "left_anti") for name in names}
+    return _write_remaining(t, remaining, out_dir or output_folder(t.spark, "retire_records"))
+
+
 # Defaults the store schema gives omitted order columns.
 ORDER_DEFAULT_STATUS = "Pending"
 
