@@ -153,6 +153,7 @@ def kpi_summary(t: Tables, out_dir: str | None = None) -> DataFrame:
     checkpoint folder is used.
     """
     out = out_dir or output_folder(t.spark, "kpi_summary")
+    t = facts.with_sales(t)
     kpis = kpi_row(t).unpivot([], KPI_NAMES, "kpi", "value")
     # Thirteen rows: one file is the natural form of this export.
     export_csv(kpis.coalesce(1), f"{out}/kpi_summary")

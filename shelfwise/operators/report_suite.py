@@ -1,12 +1,10 @@
 """Run every business and window report together and write each result.
 
-The reports share their inputs (the live sales fact, the spend per buyer,
-the category links), so the suite reads each store table once into a bundle
-and hands the same bundle to every report; Spark's exchange reuse and the
-Parquet scans' column pruning keep each report's plan as narrow as when it
-runs alone. Reports are submitted from a few driver threads at once: each
-one is a distributed job, and running several side by side keeps a large
-cluster busy while a small report's last stage drains.
+Most reports start from the same sales lines (orders joined to their distinct
+lines). The suite writes those once, and each report reads the columns it needs
+from there instead of repeating the join. Reports are submitted from a few
+driver threads at once: each one is a distributed job, and running several side
+by side keeps a large cluster busy while a small report's last stage drains.
 """
 
 from __future__ import annotations
@@ -18,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.operators import business, windows
+from shelfwise.plans import facts
 from shelfwise.session import output_folder
 from shelfwise.sources.tables import Tables, table_job
 
@@ -99,6 +98,7 @@ def sql_report_suite(t: Tables, out_dir: str | None = None, parallel: int = 4) -
     reports = all_reports()
     for name in REPORT_TABLES:  # open every table before the threads share the bundle
         t.table(name)
+    t = facts.with_sales(t)
 
     def write(item: tuple[str, str, Callable[[Tables], DataFrame]]) -> str:
         family, name, job = item

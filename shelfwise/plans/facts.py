@@ -16,10 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.columns import is_live, line_total
+from shelfwise.session import stage
 from shelfwise.sources.tables import Tables
 
 ITEM_COLUMNS = ["order_item_id", "order_id", "book_id", "quantity", "unit_price"]
 ORDER_COLUMNS = ["order_id", "customer_id", "order_date", "status"]
+# Name under which a table bundle carries written sales lines.
+SALES = "sales_lines"
 
 
 def distinct_items(t: Tables) -> DataFrame:
@@ -36,13 +39,22 @@ def sales(t: Tables, live: bool = True) -> DataFrame:
     """Distinct order lines of (live) orders, with the line total.
 
     Columns: order_item_id, order_id, customer_id, order_date, status,
-    book_id, quantity, unit_price, line_total.
+    book_id, quantity, unit_price, line_total. Read from the bundle where
+    `with_sales` has written them.
     """
+    if t.given(SALES):
+        written = t.table(SALES)
+        return written.filter(is_live("status")) if live else written
     items = t.order_items.select(*ITEM_COLUMNS)
     joined = orders(t, live).join(items, "order_id").dropDuplicates(["order_id", "order_item_id"])
     return joined.withColumn("line_total", line_total())
 
 
+def with_sales(t: Tables) -> Tables:
+    """The same tables with the sales lines of every status written once, for jobs that build many reports from them."""
+    return t.override(**{SALES: stage(sales(t, live=False), SALES)})
+
+
 def order_totals(t: Tables, live: bool = True) -> DataFrame:
     """One row per order that has lines: customer, date, line count, units, total."""
     return (sales(t, live)

@@ -35,6 +35,10 @@ class Tables:
             self._frames[name] = self.spark.read.parquet(f"{self.root}/{name}.parquet")
         return self._frames[name]
 
+    def given(self, name: str) -> bool:
+        """Whether the bundle already holds the table, opened or given as a DataFrame."""
+        return name in self._frames
+
     def override(self, **frames: DataFrame) -> "Tables":
         """A new bundle with some tables replaced, e.g. by a changed snapshot."""
         merged = dict(self._frames)
