@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 BACKOFF = 0.4
 #: Documents are counted and scored in blocks of about this many bytes of text.
 BLOCK_BYTES = 5 << 20
-#: Bits that an n-gram's key has beyond those that could number all n-grams of the corpus.
-SPARE_BITS = 16
 REQUESTS = "bucket long, block long, keys binary, counts binary"
 REPLIES = "block long, bucket long, totals binary"
 SCORES = "doc_id long, n_words long, log_score double"
@@ -35,7 +33,7 @@ class Grams:
     begin before its document has key 0 and no entry among the distinct keys.
     """
 
-    def __init__(self, texts: list[str | None], order: int, key_bytes: int = 8) -> None:
+    def __init__(self, texts: list[str | None], order: int) -> None:
         from xxhash import xxh3_64_intdigest
 
         lengths, hashes = [], []
@@ -55,8 +53,6 @@ class Grams:
             key *= np.uint64(0xD6E8FEB86659FD93)
             key[self.position < n] = 0
             self.keys.append(key)
-        short = np.uint64(8 * (8 - key_bytes))
-        self.keys = [key >> short << short for key in self.keys]
         self.distinct, counts = np.unique(np.concatenate(self.keys), return_counts=True)
         self.unused = int(len(self.distinct) > 0 and self.distinct[0] == 0)
         self.distinct, self.counts = self.distinct[self.unused:], counts[self.unused:]
@@ -80,7 +76,9 @@ def stupid_backoff(grams: Grams, totals: np.ndarray, corpus_words: int) -> np.nd
     A word's score is the share of its history's occurrences that it follows,
     for the longest history with which it occurs in other documents, times
     BACKOFF for every word by which the history was shortened. A word that no
-    other document has counts as a last step below single words.
+    other document has counts as a last step below single words. An n-gram
+    whose history no other document has is unseen too: its count can only come
+    from another n-gram with the same key.
     """
     others = np.maximum(corpus_words - grams.lengths, 1)[grams.document]
     counts = grams.elsewhere(totals)
@@ -88,7 +86,7 @@ def stupid_backoff(grams: Grams, totals: np.ndarray, corpus_words: int) -> np.nd
     score = longest * math.log(BACKOFF) - np.log(others)
     for n, count in enumerate(counts, start=1):
         history = others if n == 1 else np.concatenate([[1], counts[n - 2][:-1]])[:len(count)]
-        seen = count > 0
+        seen = (count > 0) & (history > 0)
         score[seen] = (np.log(count[seen] / history[seen]) + (longest[seen] - n) * math.log(BACKOFF))
     return np.bincount(grams.document, score, len(grams.lengths))
 
@@ -105,9 +103,8 @@ def score_documents(docs: DataFrame, order: int = 3, block_bytes: int = BLOCK_BY
     Documents are dealt to blocks. Each block counts its n-grams and sends the
     counts to the bucket of their hash; a bucket adds up what all blocks sent,
     and answers each with the totals of its own n-grams. So a frequent n-gram
-    travels once per block, not once per occurrence. N-grams travel as
-    fingerprints that grow with the corpus: the chance that one is mistaken for
-    another stays below 2 to the power of -SPARE_BITS.
+    travels once per block, not once per occurrence. N-grams travel as 64-bit
+    fingerprints.
 
     Returns doc_id, n_words, log_score and mean_log_score (per word).
     """
@@ -122,10 +119,9 @@ def score_documents(docs: DataFrame, order: int = 3, block_bytes: int = BLOCK_BY
     size = docs.select("text").mapInArrow(measure, "words long, chars long").agg(F.sum("words"), F.sum("chars")).first()
     corpus_words, blocks = size[0] or 0, max(1, math.ceil((size[1] or 0) / block_bytes))
     width = (1 << 64) // blocks + 1
-    key_bytes = min(8, math.ceil(((corpus_words * order).bit_length() + SPARE_BITS) / 8))
 
     def count(rows):
-        grams = Grams(rows["text"].tolist(), order, key_bytes)
+        grams = Grams(rows["text"].tolist(), order)
         bounds = np.searchsorted(grams.distinct, np.array([i * width for i in range(1, blocks)], np.uint64))
         parts = zip(np.split(grams.distinct, bounds), np.split(grams.counts, bounds))
         found = [(i, _planes(keys), _planes(counts)) for i, (keys, counts) in enumerate(parts) if len(keys)]
@@ -141,7 +137,7 @@ def score_documents(docs: DataFrame, order: int = 3, block_bytes: int = BLOCK_BY
         return pd.DataFrame({"block": rows["block"], "bucket": rows["bucket"], "totals": map(_planes, parts)})
 
     def score(rows, replies):
-        grams = Grams(rows["text"].tolist(), order, key_bytes)
+        grams = Grams(rows["text"].tolist(), order)
         parts = [_from_planes(data) for data in replies.sort_values("bucket")["totals"]]
         totals = np.concatenate([np.empty(0, np.uint64), *parts]).astype(np.int64)
         return pd.DataFrame({"doc_id": rows["doc_id"].astype("Int64"), "n_words": grams.lengths,

@@ -161,6 +161,20 @@ def test_language_model_scores_equal_counting_by_hand(docs, texts, empty):
     assert language_model.score_documents(empty).count() == 0
 
 
+def test_words_with_similar_fingerprints_are_told_apart(spark):
+    """The fingerprints of the made-up words w57212 and w67677 begin with the same 32 bits."""
+    docs = spark.createDataFrame([(1, "w57212"), (2, "w67677")], "doc_id long, text string")
+    for r in language_model.score_documents(docs).collect():
+        assert r.log_score == pytest.approx(math.log(0.4))
+
+
+def test_an_ngram_without_a_history_elsewhere_is_unseen():
+    grams = language_model.Grams(["a b c"], 3)
+    totals = grams.counts + (grams.distinct == grams.keys[2][2])
+    unseen = language_model.stupid_backoff(grams, grams.counts, 10)
+    assert language_model.stupid_backoff(grams, totals, 10) == pytest.approx(unseen)
+
+
 def test_licences_are_found_where_they_stand(spark, empty):
     notice = "Licensed under the Apache License, Version 2.0."
     rows = [(1, f"Some prose here.\n{notice}\nMore prose."), (2, "licensed UNDER cc by-nc 4.0"), (3, None), (4, ""),
