@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
@@ -17,9 +18,13 @@ _LINE = re.compile(r"[^\n]+")
 _GAP = re.compile(r"\n\s*\n")
 
 
+def _plain(text: str) -> str:
+    return text.lower().replace("licence", "license")
+
+
 def bigrams(text: str) -> set[tuple[str, str]]:
     """Pairs of neighbouring words, without case and punctuation."""
-    words = _WORD.findall(text.lower().replace("licence", "license"))
+    words = _WORD.findall(_plain(text))
     return set(zip(words, words[1:]))
 
 
@@ -45,6 +50,38 @@ class Templates:
         score, name = min(scores, default=(0.0, ""))
         return (-score, name) if scores and -score >= self.least else None
 
+    def within(self, pairs: set) -> list[tuple[str, set]]:
+        """Templates that some part of a text with these bigrams can match: enough of theirs are among them."""
+        return [(name, own) for name, own in self.sets
+                if own and 2 * (shared := len(pairs & own)) / (shared + len(own)) >= self.least]
+
+    def windows(self, text: str, candidates: list[tuple[str, set]]) -> Iterator[tuple[float, int, int, str]]:
+        """Dice, start, end and name of every run of words that matches a candidate, across lines and paragraphs.
+
+        A run begins and ends with bigrams of the template, since others only
+        lower its Dice coefficient, and its first bigram does not come again
+        in it, since the run without that one has the same bigrams.
+        """
+        words = [(match.start(), match.end(), _plain(match.group())) for match in _WORD.finditer(text)]
+        pairs = [(a[2], b[2]) for a, b in zip(words, words[1:])]
+        for name, own in candidates:
+            for first in (i for i, pair in enumerate(pairs) if pair in own):
+                seen, shared = set(), 0
+                for last in range(first, len(pairs)):
+                    pair = pairs[last]
+                    if pair in seen:
+                        if pair == pairs[first]:
+                            break
+                        continue
+                    seen.add(pair)
+                    if 2 * len(own) / (len(seen) + len(own)) < self.least:
+                        break
+                    if pair in own:
+                        shared += 1
+                        dice = 2 * shared / (len(seen) + len(own))
+                        if dice >= self.least:
+                            yield dice, words[first][0], words[last + 1][1], name
+
 
 def passages(text: str) -> set[tuple[int, int]]:
     """Where a licence may stand alone: every line, every paragraph, and the whole text."""
@@ -56,11 +93,12 @@ def passages(text: str) -> set[tuple[int, int]]:
 def find_licences(docs: DataFrame, templates: list[tuple[str, str]] | None = None, least: float = 0.8) -> DataFrame:
     """Passages whose word bigrams match a licence template with a Dice coefficient of at least `least`.
 
-    Needs the columns doc_id and text; others are ignored. Lines, paragraphs
-    and whole texts are compared; of passages within each other only the best
-    match is reported, the longer one if they tie. Null, empty and one-word
-    texts match nothing. Repeated rows are reported as often as they occur. An
-    empty table gives an empty result.
+    Needs the columns doc_id and text; others are ignored. Lines, paragraphs,
+    whole texts and all runs of words are compared, so a licence is also found
+    within a longer line or spread over several paragraphs; of passages that
+    overlap only the best match is reported, the longer one if they tie. Null,
+    empty and one-word texts match nothing. Repeated rows are reported as often
+    as they occur. An empty table gives an empty result.
 
     Returns doc_id, licence (SPDX identifier), dice, start and length (in
     characters) for each passage found.
@@ -74,14 +112,20 @@ def find_licences(docs: DataFrame, templates: list[tuple[str, str]] | None = Non
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                text, found = text.as_py() or "", []
+                text = text.as_py() or ""
+                candidates = known.within(bigrams(text))
+                if not candidates:
+                    continue
+                found = {(-dice, start - end, start, name)
+                         for dice, start, end, name in known.windows(text, candidates)}
                 for start, end in passages(text):
                     if match := known.best(bigrams(text[start:end])):
-                        found.append((-match[0], start - end, start, match[1]))
-                taken: list[tuple[int, int]] = []
+                        found.add((-match[0], start - end, start, match[1]))
+                taken: list[tuple[int, int]] = []  # in the order of the text
                 for dice, length, start, name in sorted(found):
-                    if all(start - length <= a or start >= b for a, b in taken):
-                        taken.append((start, start - length))
+                    at, end = bisect(taken, (start, len(text))), start - length
+                    if (at == 0 or taken[at - 1][1] <= start) and (at == len(taken) or taken[at][0] >= end):
+                        taken.insert(at, (start, end))
                         rows.append((doc_id, name, -dice, start, -length))
             columns = list(zip(*rows)) or [()] * 5
             types = [pa.int64(), pa.string(), pa.float64(), pa.int64(), pa.int64()]

@@ -185,6 +185,20 @@ def test_licences_are_found_where_they_stand(spark, empty):
     assert licences.find_licences(empty).count() == 0
 
 
+def test_licences_are_found_within_lines_and_across_paragraphs(spark):
+    """The documents are made up around a notice and the usual three paragraphs of the MIT licence."""
+    full = next(text for name, text in licences.LICENCE_TEMPLATES if len(text) > 900)
+    full = full.replace("conditions: ", "conditions:\n\n").replace("Software. THE", "Software.\n\nTHE")
+    assert full.count("\n\n") == 2
+    prose = "".join(f"Shelf {i} holds {i + 7} books.\n\n" for i in range(200))
+    rows = [(1, prose + full + "\n\n" + prose),
+            (2, "This text is free. Released under the MIT License. Copyright 2020 Foo."),
+            (3, "Licensed under the MIT License, as is its twin. " * 2)]
+    found = licences.find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.licence, r.dice, r.start) for r in found) == [
+        (1, "MIT", 1.0, len(prose)), (2, "MIT", 1.0, 19), (3, "MIT", 1.0, 0), (3, "MIT", 1.0, 48)]
+
+
 def test_quality_classifier_on_held_out_documents(spark, empty):
     """Good rows are made-up sentences, bad ones made-up lists of cells."""
     random.seed(4)
