@@ -53,6 +53,23 @@ def test_links_are_those_of_all_pairs(table, vectors):
     assert vector_links.link_vectors(table.limit(0)).count() == 0
 
 
+def test_links_in_a_crowded_topic(spark, monkeypatch):
+    """All vectors have a cosine of about 0.88 with each other; 500 pairs have one just above 0.95."""
+    monkeypatch.setattr(vector_links, "SHARE", 300)
+    rng = np.random.default_rng(5)
+    unit = lambda x: x / np.linalg.norm(x, axis=-1, keepdims=True)
+    topic = unit(rng.standard_normal(64))
+    rows = unit(0.88 ** 0.5 * topic + 0.12 ** 0.5 * unit(rng.standard_normal((8000, 64))))
+    across = rng.standard_normal((500, 64))
+    across -= (across * rows[:500]).sum(axis=1, keepdims=True) * rows[:500]
+    rows = np.concatenate([rows, 0.9501 * rows[:500] + (1 - 0.9501 ** 2) ** 0.5 * unit(across)])
+    table = spark.createDataFrame(list(enumerate(rows.tolist())), "vec_id long, embedding array<double>")
+    links = vector_links.link_vectors(table).toPandas().set_index("vec_id").n_links
+    close = (rows @ rows.T >= 0.95).sum(axis=1) - 1
+    assert close.sum() >= 1000 and (links.reindex(range(len(rows))) <= close).all()
+    assert links.sum() >= 0.995 * close.sum()
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     chain = [(i, i + 1) for i in range(1, 60)]
     star = [(100, i) for i in range(101, 180)]
