@@ -177,10 +177,10 @@ def sales_summary(sales: DataFrame) -> DataFrame:
 @table_job
 def eda_monthly_revenue(t: Tables) -> DataFrame:
     """Cleaned sales revenue per month that has lines."""
-    return monthly_revenue(cleaned_sales(t))
+    return revenue_by_month(cleaned_sales(t))
 
 
-def monthly_revenue(sales: DataFrame) -> DataFrame:
+def revenue_by_month(sales: DataFrame) -> DataFrame:
     return (sales.groupBy("order_month").agg(as_decimal(F.sum("line_total")).alias("revenue"))
             .orderBy("order_month"))
 
@@ -216,7 +216,7 @@ def cleaning_eda_run(t: Tables, out_dir: str | None = None) -> DataFrame:
         "book_summary": eda_book_summary(t),
         "price_bands": eda_price_bands(t),
         "sales_summary": sales_summary(sales),
-        "monthly_revenue": monthly_revenue(sales),
+        "monthly_revenue": revenue_by_month(sales),
         "status_counts": status_counts(sales),
     }
     for name, frame in outputs.items():

@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,9 +66,27 @@ def orders_of_month(spark: SparkSession, folder: str, month: dt.date) -> DataFra
     return read_store(spark, folder, "book_orders").filter(F.col(MONTH) == F.lit(month)).drop(MONTH)
 
 
+def _like_stored(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """The rows with the stored table's columns, order and types; unchanged if there is no such table yet."""
+    try:
+        stored = read_store(rows.sparkSession, folder, name).drop(MONTH).schema
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return rows
+        raise
+    return rows.select(*[(F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                         for f in stored])
+
+
 def append_rows(rows: DataFrame, folder: str, name: str) -> None:
-    """Append rows to a table of the store, which is created if it does not exist."""
+    """Append rows to a table of the store, which is created if it does not exist.
+
+    An existing table keeps its columns: those that `rows` lack are stored as
+    NULL, and columns that the table does not have are left out. Files of one
+    table thus never differ, so readers see every column of every row.
+    """
     path = f"{folder}/{name}.parquet"
+    rows = _like_stored(rows, folder, name)
     if name == "book_orders":
         (rows.withColumn(MONTH, F.trunc("order_date", "month"))
          .write.mode("append").partitionBy(MONTH).parquet(path))

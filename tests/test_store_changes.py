@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from shelfwise.operators.customers import merge_customers
 from shelfwise.operators.loading import append_rows, load_store_batch, orders_of_month, read_store
 from shelfwise.operators.quality import retire_records
@@ -57,6 +59,17 @@ def test_a_batch_loaded_twice_adds_its_rows_once(spark, tmp_path):
         assert values(spark.read.parquet(str(tmp_path / load / "reviews.parquet")).select("review_id")) == [(1,), (3,)]
 
 
+def test_a_batch_without_some_columns_hides_none_of_the_store(spark, tmp_path):
+    folder = str(tmp_path / "store")
+    append_rows(spark.createDataFrame([(7, "Old", "A tale", 250)], "book_id long, title string, description string, "
+                                      "price int").withColumn("price", F.col("price").cast("decimal(8,2)")), folder, "books")
+    batch = {"books": spark.createDataFrame([("New", 8, "red")], "title string, book_id int, colour string")}
+    load_store_batch(spark, folder, batch, JAN, str(tmp_path / "quarantine"))
+    books = read_store(spark, folder, "books")
+    assert books.dtypes == [("book_id", "bigint"), ("title", "string"), ("description", "string"), ("price", "decimal(8,2)")]
+    assert values(books) == [(7, "Old", "A tale", 250), (8, "New", None, None)]
+
+
 def test_merged_accounts_keep_their_history(spark, tmp_path):
     customers = spark.createDataFrame(
         [(1, "Ann", "X", " A@x.in", None, DEC), (2, "An", "X", "a@X.in\t", "22", None), (3, "B", "Y", " ", "3", JAN),
