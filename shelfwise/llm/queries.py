@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm import (
-    bpe, graph_search, language_model, licences, packing, quality, repeats, simhash, url_filter, vector_links,
+    bpe, graph_search, language_model, lexical_search, licences, packing, quality, repeats, simhash, url_filter,
+    vector_links,
 )
 
 URL_RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"),
@@ -73,3 +74,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether to allow or block the url of every page."""
     return url_filter.judge_urls(_table(spark, folder, "pages"), URL_RULES)
+
+
+def documents_for_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that share most with each benchmark item, to see which tests the corpus gives away."""
+    return lexical_search.search_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), count=20)
