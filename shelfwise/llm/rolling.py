@@ -24,14 +24,19 @@ def _grown(length: int) -> tuple[np.ndarray, np.ndarray]:
 class WindowHashes:
     """Polynomial fingerprints of any window of `data`, from running sums.
 
-    Equal windows have equal 64-bit fingerprints wherever they lie.
+    Equal windows have equal 64-bit fingerprints wherever they lie. The data
+    are a row of bytes or, with `unit` 4, of 32-bit symbols; windows are
+    counted in these.
     """
 
-    def __init__(self, data: bytes) -> None:
-        values = np.frombuffer(data, np.uint8)
+    def __init__(self, data: bytes, unit: int = 1) -> None:
+        if unit == 1:
+            values = _BYTE_VALUES[np.frombuffer(data, np.uint8)]
+        else:
+            values = np.frombuffer(data, "<u4").astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93) + np.uint64(1)
         powers, self._inverse = _grown(len(values) + 1)
         self._sums = np.zeros(len(values) + 1, np.uint64)
-        np.cumsum(_BYTE_VALUES[values] * powers[:len(values)], out=self._sums[1:])
+        np.cumsum(values * powers[:len(values)], out=self._sums[1:])
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Fingerprints of data[start:end] for each pair."""

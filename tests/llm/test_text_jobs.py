@@ -3,6 +3,7 @@
 import math
 import os
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -118,6 +119,27 @@ def test_repeats_are_removed_exactly(docs, texts, empty):
     assert repeats.remove_repeats(empty).count() == 0
 
 
+@pytest.mark.parametrize("hot", [10_000, 2])
+def test_repeated_passages_are_removed_word_by_word(spark, docs, texts, empty, monkeypatch, hot):
+    monkeypatch.setattr(repeats, "HOT_ROWS", hot)
+    count, length = Counter(), 20
+    parts = [[m.span() for m in re.finditer(r"[^ \t\n\r\v\f]+", text or "")] for text in texts]
+    words = [[text[a:b] for a, b in spans] for text, spans in zip(texts, parts)]
+    for found in words:
+        count.update(tuple(found[i:i + length]) for i in range(len(found) - length + 1))
+    changed = 0
+    for r in repeats.remove_repeated_passages(docs, length, carry=("source",)).collect():
+        text, found, spans = texts[r.doc_id] or "", words[r.doc_id], parts[r.doc_id]
+        gone = {j for i in range(len(found) - length + 1) if count[tuple(found[i:i + length])] > 1 for j in range(i, i + length)}
+        ends = [a for a, _ in spans[1:]] + [len(text)]
+        kept = text[:spans[0][0]] if spans else text
+        kept += "".join(text[a:end] for j, ((a, _), end) in enumerate(zip(spans, ends)) if j not in gone)
+        assert bytes(r.kept).decode() == kept
+        changed += kept != text
+    assert 5 < changed < len(texts)
+    assert repeats.remove_repeated_passages(empty).count() == 0
+
+
 @pytest.mark.parametrize("bucket", [64, 1])
 def test_simhash_groups_are_those_of_all_pairs(docs, texts, empty, monkeypatch, bucket):
     monkeypatch.setattr(simhash, "PAIRWISE_BUCKET", bucket)
