@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.packing import default_tokenizer_file, pack_documents
 from shelfwise.llm.quality import KEEP_FROM, with_quality
-from shelfwise.llm.repeats import remove_repeats
+from shelfwise.llm.repeats import remove_repeated_passages
 from shelfwise.llm.simhash import drop_near_duplicates
 from shelfwise.session import stage
 
@@ -25,12 +25,12 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove every passage of 400 bytes or more that still occurs more than once.
+    """Remove every passage of 50 words or more that still occurs more than once.
 
     Texts that end up empty stay, so that every document can be accounted for.
     """
     others = tuple(c for c in docs.columns if c not in ("doc_id", "text", "n_chars"))
-    kept = remove_repeats(docs, length=400, carry=others, whole_characters=True)
+    kept = remove_repeated_passages(docs, words=50, carry=others)
     return (kept.withColumn("text", F.col("kept").cast("string"))
             .withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns))
 
