@@ -85,8 +85,8 @@ def test_first_come_unique_matches_serial(spark):
     assert got == want
 
 
-@pytest.mark.parametrize("chunk_lines", [1_000_000, 7])
-def test_guard_lines_matches_serial_greedy(spark, chunk_lines):
+@pytest.mark.parametrize("piece_lines, widest", [(1_000_000, 10_000), (7, 10_000), (7, 60), (7, 0)])
+def test_guard_lines_matches_serial_greedy(spark, piece_lines, widest):
     rnd = random.Random(9)
     books = [(1, 5), (2, 0), (3, None), (4, -2), (5, 40)]
     lines = []
@@ -96,7 +96,7 @@ def test_guard_lines_matches_serial_greedy(spark, chunk_lines):
     got = {r["order_item_id"]: r["accepted"] for r in guard_lines(
         spark.createDataFrame(books, "book_id long, stock int"),
         spark.createDataFrame(lines, "order_item_id long, book_id long, quantity int"),
-        chunk_lines=chunk_lines).collect()}
+        piece_lines=piece_lines, widest=widest).collect()}
     stock = dict(books)
     want = {}
     for item, book, q in sorted(lines):
