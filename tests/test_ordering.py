@@ -85,6 +85,16 @@ def test_first_come_unique_matches_serial(spark):
     assert got == want
 
 
+@pytest.mark.parametrize("group_rows", [100_000, 5])
+def test_a_chain_of_clashing_rows_is_settled_in_groups(spark, group_rows):
+    """Each row shares a value with the next one, so every second row is accepted."""
+    length = 1000 if group_rows > 1000 else 12
+    rows = [(i, f"a{i // 2}", f"b{(i + 1) // 2}") for i in range(length)] + [(length + i, "z", None) for i in range(300)]
+    df = spark.createDataFrame(rows, "seq long, k1 string, k2 string")
+    accepted = [r["seq"] for r in first_come_unique(df, "seq", ["k1", "k2"], group_rows=group_rows).collect() if r["accepted"]]
+    assert sorted(accepted) == [*range(0, length, 2), length]
+
+
 @pytest.mark.parametrize("piece_lines, widest", [(1_000_000, 10_000), (7, 10_000), (7, 60), (7, 0)])
 def test_guard_lines_matches_serial_greedy(spark, piece_lines, widest):
     rnd = random.Random(9)
