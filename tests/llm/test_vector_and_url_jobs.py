@@ -3,7 +3,8 @@
 import numpy as np
 import pytest
 
-from shelfwise.llm import components, graph_search, url_filter, vector_links
+from shelfwise.llm import graph_search, url_filter, vector_links
+from shelfwise.plans import components
 
 SCHEMA = "vec_id long, embedding array<float>, label int, vector string"
 
