@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.columns import as_decimal, half_up_div, month_key, pct
 from shelfwise.plans import facts
+from shelfwise.plans.ordering import exact_medians
+from shelfwise.session import stage
 from shelfwise.sources.tables import Tables, table_job
 
 
@@ -25,14 +27,15 @@ def order_fulfilment_times(t: Tables) -> DataFrame:
         micros = [F.unix_micros(F.col(c).cast("timestamp")) for c in (until, "order_date")]
         return (micros[0] - micros[1]) / F.lit(86_400_000_000)
 
-    return (t.book_orders.select("order_id", "order_date").join(reached, "order_id", "left")
-            .select(month_key("order_date").alias("month"), days("shipped_at").alias("ship"),
-                    days("delivered_at").alias("deliver"))
-            .groupBy("month")
+    orders = stage(t.book_orders.select("order_id", "order_date").join(reached, "order_id", "left")
+                   .select("order_id", month_key("order_date").alias("month"), days("shipped_at").alias("ship"),
+                           days("delivered_at").alias("deliver")), "order-fulfilment")
+    medians = exact_medians(orders, ["month"], "deliver", "order_id", "median_days_to_deliver")
+    return (orders.groupBy("month")
             .agg(F.count(F.lit(1)).alias("orders"), F.count("ship").alias("shipped"),
                  F.count("deliver").alias("delivered"), F.avg("ship").alias("avg_days_to_ship"),
-                 F.avg("deliver").alias("avg_days_to_deliver"), F.median("deliver").alias("median_days_to_deliver"))
-            .orderBy("month"))
+                 F.avg("deliver").alias("avg_days_to_deliver"))
+            .join(medians, "month", "left").orderBy("month"))
 
 
 @table_job

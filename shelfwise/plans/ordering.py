@@ -66,6 +66,19 @@ def ordered_positions(df: DataFrame, keys: Sequence[str], order: Sequence[Column
     return out.drop(*helpers)
 
 
+def exact_medians(df: DataFrame, keys: Sequence[str], value: str, unique: str, out: str = "median") -> DataFrame:
+    """The exact median of `value` per key, NULLs left out; the mean of the middle two for an even count.
+
+    Values are ranked over range partitions and only the middle ones are read,
+    so no task holds all values of a key. `unique` tells equal values apart.
+    """
+    numbered = ordered_positions(df.filter(F.col(value).isNotNull()).select(*keys, value, unique), keys,
+                                 [F.asc(value), F.asc(unique)])
+    counts = numbered.groupBy(*keys).agg(F.max("pos").alias("_n"))
+    return (numbered.join(counts, list(keys)).filter((2 * F.col("pos")).between(F.col("_n"), F.col("_n") + 2))
+            .groupBy(*keys).agg(F.avg(value).alias(out)))
+
+
 def tile(position: str | Column, count: str | Column, tiles: int) -> Column:
     """Tile number (1..tiles) of a 1-based position among `count` rows.
 

@@ -6,13 +6,14 @@ negative quantities.
 """
 
 import random
+import statistics
 
 import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.operators.changes import guard_lines
 from shelfwise.plans.admission import first_come_unique
-from shelfwise.plans.ordering import ordered_positions, rank_from_positions, tile
+from shelfwise.plans.ordering import exact_medians, ordered_positions, rank_from_positions, tile
 
 
 def make_rows(seed=7, n=600):
@@ -85,6 +86,14 @@ def test_first_come_unique_matches_serial(spark):
     assert got == want
 
 
+def test_exact_medians_of_odd_even_and_tied_groups(spark):
+    rnd = random.Random(2)
+    rows = [(i, rnd.choice("aaaaab"), rnd.choice([None, 1.0, 2.5, rnd.random()])) for i in range(301)] + [(900, "c", None), (901, "d", 4.0)]
+    got = exact_medians(spark.createDataFrame(rows, "id long, k string, v double"), ["k"], "v", "id")
+    groups = {k: [v for _, key, v in rows if key == k and v is not None] for k in "abd"}
+    assert {r["k"]: r["median"] for r in got.collect()} == pytest.approx({k: statistics.median(v) for k, v in groups.items()})
+
+
 @pytest.mark.parametrize("group_rows", [100_000, 5])
 def test_a_chain_of_clashing_rows_is_settled_in_groups(spark, group_rows):
     """Each row shares a value with the next one, so every second row is accepted."""
