@@ -59,6 +59,10 @@ def output_folder(spark: SparkSession, job: str) -> str:
     return f"{base}/shelfwise-output/{job}-{uuid.uuid4().hex[:12]}"
 
 
+#: Folders that `stage` has written in this run, by name.
+_staged: dict[str, str] = {}
+
+
 def stage(df: DataFrame, job: str) -> DataFrame:
     """Write `df` to a new Parquet folder under the shared checkpoint folder and read it back.
 
@@ -72,4 +76,17 @@ def stage(df: DataFrame, job: str) -> DataFrame:
     """
     path = output_folder(df.sparkSession, f"{job}-stage")
     df.write.mode("errorifexists").parquet(path)
+    _staged[path.rsplit("/", 1)[-1]] = path
     return df.sparkSession.read.parquet(path)
+
+
+def drop_stage(df: DataFrame) -> None:
+    """Delete the folder behind a DataFrame that `stage` has returned in this run, when nothing needs it any more.
+
+    Anything else is left alone. Large jobs free the space of their early
+    rounds so.
+    """
+    names = {file.rsplit("/", 2)[-2] for file in df.inputFiles()}
+    for path in [_staged.pop(name) for name in names if name in _staged]:
+        folder = df.sparkSession._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(df.sparkSession._jsc.hadoopConfiguration()).delete(folder, True)
