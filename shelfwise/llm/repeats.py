@@ -7,7 +7,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.session import stage
+from shelfwise.session import drop_stage, stage
 
 #: What identifies a piece of text: its document, that document's digest, and where the piece begins.
 PIECE = ["id", "digest", "at"]
@@ -150,7 +150,9 @@ def repeated_starts(texts: DataFrame, length: int, unit: int = 1) -> DataFrame:
     pieces = texts.select("id", "digest", F.lit(0).cast("long").alias("at"), F.lit(1).alias("weight"), "text")
     found = None
     for prefix in prefix_lengths(length):
-        repeated, open_runs = _settle(stage(_rank_runs(pieces, prefix, length, unit), "repeat-runs"))
+        runs = stage(_rank_runs(pieces, prefix, length, unit), "repeat-runs")
+        repeated, open_runs = _settle(runs)
+        drop_stage(runs)  # what goes on is written anew, and it is the largest table
         found = repeated if found is None else found.union(repeated)
         if prefix < length:
             pieces = stage(_cut(pieces, open_runs, length, unit), "repeat-pieces")
