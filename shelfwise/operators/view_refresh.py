@@ -45,6 +45,12 @@ TOTALS = {
 LATEST = ["last_order_date", "changed_in"]
 
 
+def _counted(spark: SparkSession, folder: str, name: str, before: int) -> DataFrame:
+    """The rows of a table that batches before `before` brought."""
+    rows = spark.read.schema(f"{ROWS[name]}, batch_id int").parquet(f"{folder}/rows/{name}")
+    return rows.filter(F.col("batch_id") < before).drop("batch_id")
+
+
 def _version(spark: SparkSession, path: str, before: int | None = None) -> DataFrame:
     """The newest version of a table that is written whole by each batch."""
     versions = read_table(spark, path, before)
@@ -62,7 +68,7 @@ def _store_new_rows(t: Tables, name: str, folder: str, batch_id: int) -> DataFra
     key = columns[0].name
     ensure_table(t.spark, path, columns)
     rows = t.table(name).select(*[F.col(c.name).cast(c.dataType) for c in columns]).dropDuplicates([key])
-    known = read_table(t.spark, path, batch_id).select(key).join(rows.select(key), key, "left_semi")
+    known = _counted(t.spark, folder, name, batch_id).select(key).join(rows.select(key), key, "left_semi")
     write_batch(rows.join(known, key, "left_anti"), path, batch_id)
     return t.spark.read.schema(columns).parquet(f"{path}/batch_id={batch_id}")
 
@@ -72,11 +78,11 @@ def _changes(spark: SparkSession, new: dict[str, DataFrame], folder: str, batch_
     one = F.lit(1)
     lines = new["order_items"].withColumn("line_total", line_total())
     # A line may belong to an order of an earlier batch, which must not be counted again.
-    orders = read_table(spark, f"{folder}/rows/book_orders", batch_id + 1).drop("batch_id")
+    orders = _counted(spark, folder, "book_orders", batch_id + 1)
     sold = (lines.join(orders, "order_id").groupBy("order_id", "customer_id", "order_date", "status")
             .agg(F.count(one).alias("n_lines"), F.count("line_total").alias("n_priced"),
                  F.sum("quantity").alias("units"), F.sum("line_total").alias("amount")))
-    counted = (read_table(spark, f"{folder}/rows/order_items", batch_id).select("order_id")
+    counted = (_counted(spark, folder, "order_items", batch_id).select("order_id")
                .join(lines.select("order_id"), "order_id", "left_semi").distinct().withColumn("counted", one))
     live = sold.filter(is_live("status")).join(counted, "order_id", "left")
     month = F.date_trunc("month", "order_date").cast("timestamp_ntz")
