@@ -1,7 +1,9 @@
-"""How fast orders are fulfilled, wishes turn into orders, and stock sells out."""
+"""How fast orders are fulfilled, wishes turn into orders, and stock sells out, and what will sell next."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +13,11 @@ from shelfwise.plans.ordering import exact_medians
 from shelfwise.session import stage
 from shelfwise.sources.tables import Tables, table_job
 
+# Weights that the latest month may get in a book's smoothed rate of sale.
+SMOOTHING = [0.02, 0.05, 0.1, 0.2, 0.4]
+# Months before the forecast one on which those weights are compared.
+TRIAL_MONTHS = 3
+
 
 @table_job
 def order_fulfilment_times(t: Tables) -> DataFrame:
@@ -97,3 +104,56 @@ def revenue_drivers(t: Tables) -> DataFrame:
                     "previous_revenue", "change",
                     F.rank().over(Window.partitionBy("m").orderBy(F.desc("change"))).alias("change_rank"),
                     F.coalesce("units", F.lit(0)).cast("bigint").alias("units_in_stock")))
+
+
+@table_job
+def demand_forecast(t: Tables, month: dt.date = dt.date(2024, 12, 1)) -> DataFrame:
+    """Copies of every book expected to sell in the month that starts at `month`, from earlier sales only.
+
+    Most books sell in few months, so a book's own recent sales say little.
+    Its monthly sales, months without any included, are smoothed
+    exponentially. How much such a rate tells about the next month is learned
+    from all books: for the last months before the forecast one, sales are
+    regressed on the rates known before them, and the smoothing with the
+    smallest error is used. That pulls rates towards the mean of all books as
+    far as past sales call for.
+
+    Beside the forecast stand the rate of the last 90 days and what was sold.
+    A store without earlier sales gets forecasts of 0.
+    """
+    start = F.lit(month).cast("date")
+    age = F.months_between(start, F.trunc("order_date", "month")).cast("int")
+    recent = (age > 0) & (F.col("order_date") >= F.date_sub(start, 90).cast("timestamp_ntz"))
+    monthly = stage(facts.sales(t).filter(F.col("order_date") < F.add_months(start, 1).cast("timestamp_ntz"))
+                    .groupBy("book_id", age.alias("age"))
+                    .agg(F.sum("quantity").alias("units"), F.sum(F.when(recent, F.col("quantity"))).alias("recent")),
+                    "demand-forecast")
+    history = monthly.filter("age > 0").agg(F.max("age")).first()[0] or 0
+    trials = range(1, min(TRIAL_MONTHS, history - 1) + 1)
+
+    def rate(weight: float, at: int) -> F.Column:
+        """The smoothed monthly sales known `at` months before the forecast one; the weights add up to 1."""
+        share = F.pow(F.lit(1 - weight), F.col("age") - at - 1) * F.lit(weight / (1 - (1 - weight) ** (history - at)))
+        return F.sum(F.when(F.col("age") > at, F.col("units") * share))
+
+    rates = {f"rate_{i}_{at}": rate(weight, at) for i, weight in enumerate(SMOOTHING) for at in [0, *trials] if history}
+    sold = {f"sold_{at}": F.sum(F.when(F.col("age") == at, F.col("units"))) for at in [0, *trials]}
+    totals = monthly.groupBy("book_id").agg(F.sum("recent").alias("recent"),
+                                            *[value.alias(name) for name, value in (rates | sold).items()])
+    books = t.books.select("book_id").join(totals, "book_id", "left").fillna(0)
+    forecast = F.col("rate_0_0") if history else F.lit(0.0)
+    if trials:
+        pairs = F.explode(F.array(*[F.struct(F.lit(i).alias("i"), F.col(f"rate_{i}_{at}").alias("x"),
+                                             F.col(f"sold_{at}").cast("double").alias("y"))
+                                    for i in range(len(SMOOTHING)) for at in trials]))
+        best = (books.select(pairs.alias("p")).select("p.*").groupBy("i")
+                .agg(F.regr_slope("y", "x").alias("slope"), F.regr_intercept("y", "x").alias("intercept"),
+                     F.corr("y", "x").alias("fit"), F.avg("y").alias("mean"))
+                .orderBy(F.desc_nulls_last(F.nanvl("fit", F.lit(None).cast("double"))), "i").first())
+        if best is not None:
+            fitted = best.slope is not None
+            forecast = (F.lit(best.intercept) + F.lit(best.slope) * F.col(f"rate_{best.i}_0")) if fitted else F.lit(best.mean)
+    days = F.datediff(F.add_months(start, 1), start)
+    return books.select("book_id", F.greatest(forecast, F.lit(0.0)).alias("forecast_units"),
+                        (F.col("recent") * days / 90).cast("double").alias("baseline_units"),
+                        F.col("sold_0").cast("bigint").alias("actual_units"))
