@@ -10,8 +10,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.llm.vectors import usable_vectors
+from shelfwise.session import stage
 
 SHARD_ROWS = 8192
+#: A task searches one graph for about so many queries.
+QUERY_ROWS = 8192
+GRAPH = "shard long, size int, vectors binary, ids array<array<long>>, links array<binary>, entry int"
 FOUND = "query_id long, vec_id long, score double"
 
 
@@ -34,6 +38,15 @@ class SmallWorldGraph:
         for node in range(1, len(vectors)):
             self._insert(node)
 
+    @classmethod
+    def stored(cls, vectors: np.ndarray, links: list[bytes], entry: int) -> SmallWorldGraph:
+        """A finished graph for searching, from the flat link arrays of its layers."""
+        graph = cls.__new__(cls)
+        graph.vectors, graph.entry, graph.stamp = vectors, entry, 0
+        graph.seen = np.zeros(len(vectors), np.int32)
+        graph.layers = [np.frombuffer(layer, np.int32).reshape(len(vectors), -1) for layer in links]
+        return graph
+
     def _near(self, query: np.ndarray, entries: list[tuple[float, int]], layer: int, effort: int) -> list:
         """The best `effort` vectors that a best-first walk from the entries finds: (score, node), nearest first."""
         self.stamp += 1
@@ -110,7 +123,7 @@ class SmallWorldGraph:
     def search(self, query: np.ndarray, effort: int) -> list[int]:
         """Numbers of about the `effort` vectors with the largest inner product."""
         near = [(float(self.vectors[self.entry] @ query), self.entry)]
-        for layer in range(int(self.top_of[self.entry]), 0, -1):
+        for layer in range(len(self.layers) - 1, 0, -1):
             near = self._near(query, near, layer, 1)
         return [node for _, node in self._near(query, near, 0, effort)]
 
@@ -123,56 +136,78 @@ def _on_sphere(vectors: np.ndarray) -> np.ndarray:
 
 
 def nearest_neighbours(table: DataFrame, queries: DataFrame, count: int = 20, effort: int = 128,
-                       shard_rows: int = SHARD_ROWS) -> DataFrame:
+                       shard_rows: int = SHARD_ROWS, query_rows: int = QUERY_ROWS) -> DataFrame:
     """The `count` rows of `table` with the largest inner product for each query, found approximately.
 
     Both tables need vec_id and embedding; other columns are ignored. Vectors
     that are null, zero or hold null or non-finite components take no part; a
     query is compared only with vectors of its own length. A row is no
     neighbour of the query with its own vec_id. Equal scores go to the smaller
-    vec_id. Empty tables give an empty result.
+    vec_id. Repeated rows count once; if a vec_id has several vectors, its
+    nearest one counts. Empty tables give an empty result.
 
     Equal vectors enter the graph once, with the smallest ids that could be in
     an answer, so a vector with very many copies costs no more than another.
-    Vectors are dealt out by hash to shards of about `shard_rows`; every shard
-    builds its graph, searches it for all queries and rescores what it finds
-    in double precision, and the shards' answers are merged.
+    Vectors are dealt out by hash to shards of about `shard_rows`, whose graphs
+    are written once as flat arrays. Each task then searches one graph for a
+    block of about `query_rows` queries and rescores what it finds in double
+    precision, and the answers of all shards are merged.
 
     Returns query_id, rank (from 1), vec_id, score.
     """
     same = Window.partitionBy("vector").orderBy("id")
-    distinct = (usable_vectors(table).withColumn("copy", F.row_number().over(same))
+    distinct = (usable_vectors(table).distinct().withColumn("copy", F.row_number().over(same))
                 .filter(F.col("copy") <= count + 1)
                 .groupBy("vector").agg(F.sort_array(F.collect_list("id")).alias("ids")))
-    asked = usable_vectors(queries)
     shards = max(1, math.ceil(table.count() / shard_rows))
+    blocks = max(1, math.ceil(queries.count() / query_rows))
 
-    def search(base, asked):
+    def build(rows):
+        import pandas as pd
+
+        graphs = []
+        for size, own in rows.groupby(rows["vector"].map(len)):
+            exact = np.array(own["vector"].tolist(), np.float64)
+            graph = SmallWorldGraph(_on_sphere(exact))
+            graphs.append((rows["shard"].iloc[0], size, exact.tobytes(), own["ids"].tolist(),
+                           [layer.tobytes() for layer in graph.layers], graph.entry))
+        return pd.DataFrame(graphs, columns=["shard", "size", "vectors", "ids", "links", "entry"])
+
+    def search(graphs, asked):
         import pandas as pd
 
         out = {"query_id": [], "vec_id": [], "score": []}
-        sizes = base["vector"].map(len)
-        for size, rows in asked.groupby(asked["vector"].map(len)):
-            own = base[sizes == size]
-            if own.empty:
+        sizes = asked["vector"].map(len)
+        for stored in graphs.itertuples():
+            rows = asked[sizes == stored.size]
+            if rows.empty:
                 continue
-            exact, ids = np.array(own["vector"].tolist(), np.float64), own["ids"].tolist()
-            graph = SmallWorldGraph(_on_sphere(exact))
+            exact = np.frombuffer(stored.vectors).reshape(-1, stored.size)
+            graph = SmallWorldGraph.stored(_on_sphere(exact), stored.links, stored.entry)
             for query_id, vector in zip(rows["id"], rows["vector"]):
                 vector = np.asarray(vector, np.float64)
                 lifted = np.append(vector / np.linalg.norm(vector), 0).astype(np.float32)
                 found = graph.search(lifted, max(effort, count + 1))
                 scores = exact[found] @ vector
-                best = sorted((-score, vec_id) for score, node in zip(scores.tolist(), found)
-                              for vec_id in ids[node] if vec_id != query_id)[:count]
-                out["query_id"] += [query_id] * len(best)
-                out["vec_id"] += [vec_id for _, vec_id in best]
-                out["score"] += [-score for score, _ in best]
+                best: dict[int, float] = {}
+                for score, vec_id in sorted((-score, vec_id) for score, node in zip(scores.tolist(), found)
+                                            for vec_id in stored.ids[node] if vec_id != query_id):
+                    best.setdefault(vec_id, -score)
+                nearest = list(best.items())[:count]
+                out["query_id"] += [query_id] * len(nearest)
+                out["vec_id"] += [vec_id for vec_id, _ in nearest]
+                out["score"] += [score for _, score in nearest]
         return pd.DataFrame(out)
 
+    def each(number: int) -> F.Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(number - 1).cast("long")))
+
     dealt = distinct.withColumn("shard", F.pmod(F.xxhash64("vector"), F.lit(shards)))
-    everywhere = asked.withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))))
-    found = dealt.groupBy("shard").cogroup(everywhere.groupBy("shard")).applyInPandas(search, FOUND)
+    graphs = stage(dealt.groupBy("shard").applyInPandas(build, GRAPH), "vector-graphs").withColumn("block", each(blocks))
+    asked = (usable_vectors(queries).distinct().withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)))
+             .withColumn("shard", each(shards)))
+    found = graphs.groupBy("shard", "block").cogroup(asked.groupBy("shard", "block")).applyInPandas(search, FOUND)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= count)
+    return (found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+            .withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= count)
             .select("query_id", "rank", "vec_id", "score"))

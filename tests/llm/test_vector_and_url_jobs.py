@@ -26,7 +26,8 @@ def table(spark, vectors):
 
 
 def test_search_finds_nearly_all_nearest(table, vectors):
-    found = graph_search.nearest_neighbours(table, table.filter("vec_id % 20 = 0"), 20, shard_rows=400).toPandas()
+    found = graph_search.nearest_neighbours(table, table.filter("vec_id % 20 = 0"), 20, shard_rows=400,
+                                            query_rows=25).toPandas()
     exact = vectors.astype(float)
     hits = []
     for query, rows in found[found.query_id < 5000].groupby("query_id"):
@@ -40,6 +41,13 @@ def test_search_finds_nearly_all_nearest(table, vectors):
     assert graph_search.nearest_neighbours(table.limit(0), table, 3).count() == 0
 
 
+def test_search_of_repeated_rows_and_ids(spark):
+    rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [0.9, 0.1]), (2, [0.9, 0.1]), (2, [3.0, 0.0]), (3, [2.0, 0.0]), (4, [1.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = graph_search.nearest_neighbours(table, table.filter("vec_id = 1 OR vec_id = 4"), 5)
+    assert sorted(map(tuple, found.collect())) == [(1, 1, 2, 3.0), (1, 2, 3, 2.0)]
+
+
 def test_links_are_those_of_all_pairs(table, vectors):
     rows = vector_links.link_vectors(table).toPandas().set_index("vec_id")
     units = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
