@@ -11,19 +11,33 @@ from pyspark.sql import functions as F
 
 BACKOFF = 0.4
 #: Documents are counted and scored in blocks of about this many bytes of text.
-BLOCK_BYTES = 5 << 20
+BLOCK_BYTES = 10 << 20
 REQUESTS = "bucket long, block long, keys binary, counts binary"
 REPLIES = "block long, bucket long, totals binary"
 SCORES = "doc_id long, n_words long, log_score double"
 
 
-def _planes(values: np.ndarray) -> bytes:
-    """Integers stored byte by byte: first every highest byte, then every next; sorted values compress well so."""
-    return values.astype(">u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+def _packed(values: np.ndarray) -> bytes:
+    """Integers, compressed byte by byte: first every highest byte, then every next."""
+    from zstandard import ZstdCompressor
 
+    return ZstdCompressor(level=1).compress(values.astype(">u8").view(np.uint8).reshape(-1, 8).T.tobytes())
 
-def _from_planes(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(">u8").ravel().astype(np.uint64)
+
+def _unpacked(data: bytes) -> np.ndarray:
+    from zstandard import ZstdDecompressor
+
+    planes = np.frombuffer(ZstdDecompressor().decompress(data), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, -1).T).view(">u8").ravel().astype(np.uint64)
+
+
+def _packed_keys(keys: np.ndarray) -> bytes:
+    """Sorted keys as their differences, which are smaller numbers."""
+    return _packed(np.diff(keys, prepend=np.uint64(0)))
+
+
+def _unpacked_keys(data: bytes) -> np.ndarray:
+    return np.cumsum(_unpacked(data), dtype=np.uint64)
 
 
 class Grams:
@@ -54,20 +68,20 @@ class Grams:
             key[self.position < n] = 0
             self.keys.append(key)
         self.distinct, counts = np.unique(np.concatenate(self.keys), return_counts=True)
-        self.unused = int(len(self.distinct) > 0 and self.distinct[0] == 0)
-        self.distinct, self.counts = self.distinct[self.unused:], counts[self.unused:]
+        unused = int(len(self.distinct) > 0 and self.distinct[0] == 0)
+        self.distinct, self.counts = self.distinct[unused:], counts[unused:]
 
     def elsewhere(self, totals: np.ndarray) -> list[np.ndarray]:
         """For every word and n, how often its n-gram occurs in other documents; totals: by distinct key."""
-        keys, document = np.concatenate(self.keys), np.tile(self.document, len(self.keys))
-        order = np.argsort(keys, kind="stable")  # by key and then by document
-        keys, document = keys[order], document[order]
-        new_key = np.diff(keys, prepend=keys[:1]) != 0
-        run = np.cumsum(new_key | (np.diff(document, prepend=document[:1]) != 0))
-        counts = totals[np.cumsum(new_key) - self.unused] - np.bincount(run)[run]
-        out = np.empty(len(keys), np.int64)
-        out[order] = np.where(keys == 0, 0, counts)
-        return np.split(out, len(self.keys))
+        found = []
+        for keys in self.keys:
+            order = np.argsort(keys, kind="stable")  # by key and then by document
+            ranked, document = keys[order], self.document[order]
+            run = np.cumsum((np.diff(ranked, prepend=ranked[:1]) != 0) | (np.diff(document, prepend=document[:1]) != 0))
+            counts = totals[np.searchsorted(self.distinct, ranked)] - np.bincount(run)[run]
+            found.append(np.empty(len(keys), np.int64))
+            found[-1][order] = np.where(ranked == 0, 0, counts)
+        return found
 
 
 def stupid_backoff(grams: Grams, totals: np.ndarray, corpus_words: int) -> np.ndarray:
@@ -124,21 +138,21 @@ def score_documents(docs: DataFrame, order: int = 3, block_bytes: int = BLOCK_BY
         grams = Grams(rows["text"].tolist(), order)
         bounds = np.searchsorted(grams.distinct, np.array([i * width for i in range(1, blocks)], np.uint64))
         parts = zip(np.split(grams.distinct, bounds), np.split(grams.counts, bounds))
-        found = [(i, _planes(keys), _planes(counts)) for i, (keys, counts) in enumerate(parts) if len(keys)]
+        found = [(i, _packed_keys(keys), _packed(counts)) for i, (keys, counts) in enumerate(parts) if len(keys)]
         frame = pd.DataFrame(found, columns=["bucket", "keys", "counts"])
         return frame.assign(block=rows["block"].iloc[0])[["bucket", "block", "keys", "counts"]]
 
     def total(rows):
-        keys = [_from_planes(data) for data in rows["keys"]]
+        keys = [_unpacked_keys(data) for data in rows["keys"]]
         gram, _ = pd.factorize(np.concatenate(keys))
-        totals = np.bincount(gram, np.concatenate([_from_planes(data) for data in rows["counts"]]))
+        totals = np.bincount(gram, np.concatenate([_unpacked(data) for data in rows["counts"]]))
         totals = totals.astype(np.uint64)[gram]
         parts = np.split(totals, np.cumsum([len(key) for key in keys])[:-1])
-        return pd.DataFrame({"block": rows["block"], "bucket": rows["bucket"], "totals": map(_planes, parts)})
+        return pd.DataFrame({"block": rows["block"], "bucket": rows["bucket"], "totals": map(_packed, parts)})
 
     def score(rows, replies):
         grams = Grams(rows["text"].tolist(), order)
-        parts = [_from_planes(data) for data in replies.sort_values("bucket")["totals"]]
+        parts = [_unpacked(data) for data in replies.sort_values("bucket")["totals"]]
         totals = np.concatenate([np.empty(0, np.uint64), *parts]).astype(np.int64)
         return pd.DataFrame({"doc_id": rows["doc_id"].astype("Int64"), "n_words": grams.lengths,
                              "log_score": stupid_backoff(grams, totals, corpus_words)})
