@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 BACKOFF = 0.4
 #: Documents are counted and scored in blocks of about this many bytes of text.
-BLOCK_BYTES = 10 << 20
+BLOCK_BYTES = 16 << 20
 REQUESTS = "bucket long, block long, keys binary, counts binary"
 REPLIES = "block long, bucket long, totals binary"
 SCORES = "doc_id long, n_words long, log_score double"
