@@ -8,6 +8,9 @@ order-grain aggregate reuse that partitioning instead of adding shuffles.
 Book- and customer-grain aggregates then use partial (map-side) aggregation,
 which keeps a best-selling book or a very active customer from landing in one
 task with all of its rows.
+
+A large table of lines is cut into as many pieces as it needs, so that a task's
+sorts and hash tables stay the same size however long the store's history is.
 """
 
 from __future__ import annotations
@@ -23,6 +26,8 @@ ITEM_COLUMNS = ["order_item_id", "order_id", "book_id", "quantity", "unit_price"
 ORDER_COLUMNS = ["order_id", "customer_id", "order_date", "status"]
 # Name under which a table bundle carries written sales lines.
 SALES = "sales_lines"
+#: Where there are more lines than this for each of Spark's tasks, they are cut into pieces of about this many.
+PIECE_LINES = 250_000
 
 
 def distinct_items(t: Tables) -> DataFrame:
@@ -35,6 +40,15 @@ def orders(t: Tables, live: bool = True) -> DataFrame:
     return o.filter(is_live("status")) if live else o
 
 
+def _lines_by_order(t: Tables, header: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Order headers and their lines; large tables are cut by order, into pieces that one task each can join."""
+    items = t.order_items.select(*ITEM_COLUMNS)
+    pieces = -(-t.count("order_items") // PIECE_LINES)
+    if pieces <= t.spark.sparkContext.defaultParallelism:
+        return header, items  # Spark makes at least that many pieces by itself
+    return header.repartition(pieces, "order_id"), items.repartition(pieces, "order_id")
+
+
 def sales(t: Tables, live: bool = True) -> DataFrame:
     """Distinct order lines of (live) orders, with the line total.
 
@@ -45,8 +59,8 @@ def sales(t: Tables, live: bool = True) -> DataFrame:
     if t.given(SALES):
         written = t.table(SALES)
         return written.filter(is_live("status")) if live else written
-    items = t.order_items.select(*ITEM_COLUMNS)
-    joined = orders(t, live).join(items, "order_id").dropDuplicates(["order_id", "order_item_id"])
+    header, items = _lines_by_order(t, orders(t, live))
+    joined = header.join(items, "order_id").dropDuplicates(["order_id", "order_item_id"])
     return joined.withColumn("line_total", line_total())
 
 
