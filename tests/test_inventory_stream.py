@@ -2,9 +2,10 @@
 
 import random
 
+import pandas as pd
 import pytest
 
-from shelfwise.streaming.inventory import current_inventory, start_inventory_stream
+from shelfwise.streaming.inventory import StockKeeper, current_inventory, start_inventory_stream
 
 CHANGES = "changed_at long, removed boolean, order_item_id long, order_id long, book_id long, quantity int"
 BOOKS = [(1, 30), (2, 0), (3, None), (4, 5)]
@@ -47,3 +48,42 @@ def test_any_split_and_restart_give_the_serial_result(spark, tmp_path, cuts):
     assert ledger[0].change_reason == f"Order item added (order_id: {(ledger[0].order_item_id - 100) // 2})"
     aside = spark.read.parquet(f"{tables}/set_aside").select("order_item_id").distinct().count()
     assert aside == sum(c[4] == 9 and not c[1] for c in changes)
+
+
+class CountedState:
+    """Stands in for Spark's state of one group and counts the trips to it."""
+
+    def __init__(self):
+        self.value, self.ranges, self.trips = None, {}, 0
+
+    def getValueState(self, *_):
+        return self
+
+    getMapState = getValueState
+
+    def get(self):
+        self.trips += 1
+        return self.value
+
+    def update(self, value):
+        self.trips, self.value = self.trips + 1, value
+
+    def getValue(self, key):
+        self.trips += 1
+        return self.ranges.get(key)
+
+    def updateValue(self, key, value):
+        self.trips += 1
+        self.ranges[key] = value
+
+
+def test_trips_to_the_state_do_not_grow_with_the_books():
+    state, keeper = CountedState(), StockKeeper()
+    keeper.init(state)
+    lines = pd.DataFrame({"changed_at": range(600), "removed": False, "order_item_id": range(600), "order_id": 1,
+                          "book_id": [i % 300 for i in range(600)], "quantity": 2, "stock": 3, "known": True})
+    first = pd.concat(keeper.handleInputRows((0,), iter([lines]), None))
+    again = pd.concat(keeper.handleInputRows((0,), iter([lines, lines.assign(removed=True, changed_at=700)]), None))
+    assert first["outcome"].value_counts().to_dict() == {"accepted": 300, "refused": 300}
+    assert again["outcome"].value_counts().to_dict() == {"restored": 300} and set(again["new_stock"]) == {3}
+    assert state.trips == 8
