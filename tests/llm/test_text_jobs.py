@@ -4,6 +4,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -197,6 +198,18 @@ def test_an_ngram_without_a_history_elsewhere_is_unseen():
     assert language_model.stupid_backoff(grams, totals, 10) == pytest.approx(unseen)
 
 
+def test_counting_ngrams_needs_few_copies_of_them():
+    rnd = random.Random(5)
+    texts = [" ".join(f"w{rnd.randrange(9000)}" for _ in range(500)) for _ in range(400)]  # made up for this test
+    tracemalloc.start()
+    grams = language_model.Grams(texts, 3)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    keys, counts = np.unique(np.concatenate(grams.keys), return_counts=True)
+    assert (grams.distinct == keys[1:]).all() and (grams.counts == counts[1:]).all()
+    assert peak < 125 * 200_000  # bytes a word
+
+
 def test_licences_are_found_where_they_stand(spark, empty):
     notice = "Licensed under the Apache License, Version 2.0."
     rows = [(1, f"Some prose here.\n{notice}\nMore prose."), (2, "licensed UNDER cc by-nc 4.0"), (3, None), (4, ""),
