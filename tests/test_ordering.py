@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.operators.changes import guard_lines
+from shelfwise.plans import ordering
 from shelfwise.plans.admission import first_come_unique
 from shelfwise.plans.ordering import exact_medians, ordered_positions, rank_from_positions, tile
 
@@ -125,3 +126,16 @@ def test_guard_lines_matches_serial_greedy(spark, piece_lines, widest):
         if ok and s is not None:
             stock[book] = s - q
     assert got == want
+
+
+def test_more_rows_are_numbered_in_more_tasks(spark, monkeypatch):
+    df = spark.range(90).selectExpr("id", "id % 4 AS k", "id % 5 AS v")
+    order = [F.asc("id")]
+    whole = sorted(map(tuple, ordered_positions(df, ["k"], order, sums=["v"]).select("k", "id", "pos", "cum_v").collect()))
+    widths = []
+    repartition = type(df).repartition
+    monkeypatch.setattr(ordering, "TASK_ROWS", 1)
+    monkeypatch.setattr(type(df), "repartition", lambda rows, n, *by: widths.append(n) or repartition(rows, n, *by))
+    cut = ordered_positions(df, ["k"], order, sums=["v"]).select("k", "id", "pos", "cum_v")
+    assert widths == [90]
+    assert sorted(map(tuple, cut.collect())) == whole
