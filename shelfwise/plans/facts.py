@@ -121,9 +121,10 @@ def author_links(t: Tables) -> DataFrame:
 def name_list(links: DataFrame, names: DataFrame, key: str, name_col: str, out: str) -> DataFrame:
     """Per book: the distinct linked names, sorted by binary order and joined with ', '.
 
-    Links to missing names drop out in the inner join. `listagg` gives NULL
-    when a book has none, which a left join from the book table keeps.
+    Links may repeat; those to missing names drop out in the inner join. A book
+    without names has NULL, which a left join from the book table keeps.
     """
+    found = F.collect_set(name_col)
     return (links.join(names.select(key, name_col), key)
             .groupBy("book_id")
-            .agg(F.expr(f"listagg(DISTINCT {name_col}, ', ') WITHIN GROUP (ORDER BY {name_col})").alias(out)))
+            .agg(F.when(F.size(found) > 0, F.array_join(F.array_sort(found), ", ")).alias(out)))
